@@ -120,11 +120,21 @@ def with_payload_map(df: DataFrame, line_col: str, out_col: str, dialect: str =
     """
     tmp = f"__sorted_{out_col}"
     entries = _DIALECTS[dialect](F.col(line_col))
-    return (
-        df.withColumn(tmp, sorted_entries(entries))
-        .withColumn(out_col, F.when(F.col(line_col).isNotNull(), last_wins_map(F.col(tmp))))
-        .drop(tmp)
-    )
+    df = df.withColumn(tmp, sorted_entries(entries))
+    m = F.when(F.col(line_col).isNotNull(), last_wins_map(F.col(tmp)))
+    return materialize(df, **{out_col: m}).drop(tmp)
+
+
+def materialize(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns computed once per row behind a generator.
+
+    Catalyst pushes filters below projections by substituting column
+    definitions, which would copy an expensive expression (a JSON parse, a
+    sorted entry array used inside a lambda) into every predicate that
+    mentions it.  A generator that emits exactly one row per input row is
+    a barrier to that substitution, so the expression is evaluated once.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
 def warehouse_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col") -> DataFrame:

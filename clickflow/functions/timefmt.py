@@ -42,7 +42,7 @@ def local_datetime_string(epoch_seconds: Column, offset_seconds: int = LOCAL_OFF
         return F.lpad(c.cast("string"), 2, "0")
 
     return F.concat(
-        F.lpad(F.year(d).cast("string"), 4, "0"),
+        F.format_string("%04d", F.year(d)),
         F.lit("-"),
         two(F.month(d)),
         F.lit("-"),

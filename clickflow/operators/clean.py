@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.payload import materialize
 from clickflow.functions.text import nonblank, unescape_record
 
 ENVELOPE_FIELDS = ("line", "sendTime", "source", "logType", "ipStr")
@@ -98,7 +99,7 @@ def decode_envelopes(df: DataFrame, body_col: str = "body") -> DataFrame:
     # The parse sits inside a generator so that filters on the decoded
     # fields cannot be pushed below it, which would copy the JSON parse into
     # every predicate.  The generator emits exactly one row per input row.
-    df = df.select("*", F.inline_outer(F.array(F.struct(parsed.alias("__arr")))))
+    df = materialize(df, __arr=parsed)
     arr = F.col("__arr")
     df = df.withColumn("__env", F.when(F.size(arr) == 1, arr.getItem(0))).drop("__arr")
     env = F.col("__env")

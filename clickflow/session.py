@@ -8,10 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "clickflow") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app_name: str = "clickflow", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with adaptive execution and no web UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -31,7 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     context's checkpoint directory, else a folder below the SQL warehouse
     directory, which a cluster keeps on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickflow_checkpoints"
     return root.rstrip("/")
