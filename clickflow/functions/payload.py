@@ -137,9 +137,36 @@ def materialize(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
+def _trim_all(c: Column) -> Column:
+    return F.transform(c, jtrim)
+
+
+# A first-equals token: at least one character before its first "=".
+_FIRST_EQUALS_TOKEN = r"(?:^|\|)([^|=]+)=([^|]*)"
+
+
 def warehouse_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col") -> DataFrame:
-    """First-equals map, as loaded into the warehouse tables."""
-    return with_payload_map(df, line_col, out_col, "first_equals")
+    """First-equals map, as loaded into the warehouse tables.
+
+    Keys and values come from one regular expression over the whole line
+    (compiled code, no per-token lambda).  When the keys are unique the
+    map is built directly; only payloads with a repeated key run the
+    last-wins filter, which compares each key with the keys after it.
+    """
+    line = F.col(line_col)
+    kt, vt = f"__keys_{out_col}", f"__values_{out_col}"
+    df = df.withColumn(kt, _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 1))).withColumn(
+        vt, _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 2))
+    )
+    keys, values = F.col(kt), F.col(vt)
+    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    last_only = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    m = (
+        F.when(line.isNull(), F.lit(None))
+        .when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values))
+        .otherwise(F.map_from_entries(last_only))
+    )
+    return materialize(df, **{out_col: m}).drop(kt, vt)
 
 
 def cut_value_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col") -> DataFrame:
