@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 LOCAL_OFFSET_SECONDS = 8 * 3600
 _SECONDS_PER_DAY = 86400
+# Largest magnitude rendered (about year 285,000); beyond it, and near the
+# ends of the 64-bit range where arithmetic would overflow, results are null.
+MAX_EPOCH_SECONDS = 9_000_000_000_000
+
+
+def in_epoch_range(epoch_seconds: Column) -> Column:
+    return epoch_seconds.cast("bigint").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def _local_seconds(epoch_seconds: Column, offset_seconds: int) -> Column:
-    return epoch_seconds.cast("bigint") + F.lit(offset_seconds)
+    s = epoch_seconds.cast("bigint")
+    return F.when(in_epoch_range(s), s + F.lit(offset_seconds))
 
 
 def local_date(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
