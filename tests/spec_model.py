@@ -87,6 +87,25 @@ def decode(raw: str | None, day_dir: str) -> dict | None:
     return rec
 
 
+def decode_plain(raw: str | None, day_dir: str) -> dict | None:
+    """Older format: the whole repaired text is one JSON object; None when undecodable."""
+    if raw is None or blank(raw.split("&", 1)[0]):
+        return None
+    t = raw.replace('\\"', '"').replace("\\\\u003d", "=")
+    try:
+        obj = json.loads(t)
+    except Exception:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    ok_s, source = _code(obj.get("source"))
+    ok_l, log_type = _code(obj.get("logType"))
+    if not (ok_s and ok_l) or obj.get("line") is None:
+        return None
+    day = "20" + day_dir if re.fullmatch(r"\d\d-\d\d-\d\d", day_dir or "") else None
+    return {"hp_stat_date": day, "line": _text(obj["line"]), "source": source, "log_type": log_type}
+
+
 def first_equals_map(line: str) -> dict:
     out: dict = {}
     for tok in line.split("|"):

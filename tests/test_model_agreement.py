@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import spec_model as M
-from clickflow.operators.projections import VISIT_LAYOUT
+from clickflow.operators.projections import CLIENT_LAYOUT, VISIT_LAYOUT, WEB_LAYOUT
 from clickflow.plans import logins, records, warehouse, legacy
 
 
@@ -62,21 +62,59 @@ def test_login_feed(spark, folder, model):
     assert mine == ref
 
 
-def test_typed_visits(spark, folder, model):
+def typed_reference(model, layout, keep):
     ref = collections.Counter()
     for m in model:
-        if m["reason"] is None and m["log_type"] == 1:
+        if m["reason"] is None and keep(m):
             mp = M.cut_value_map(m["line"], filled=True)
             row, bad = [], False
-            for c, typ in VISIT_LAYOUT:
+            for c, typ in layout:
                 v = mp.get(c)
                 if typ != "string" and v is not None:
                     v = M.strict_int(v, 32 if typ == "int" else 64)
                     bad |= v is None
-                if c == "ip":
+                if c == "ip" and layout is VISIT_LAYOUT:
                     v = m["ip"] if mp.get("ip") is not None else None
                 row.append(v)
             if not bad:
                 ref[tuple(row + [m["hp_stat_date"]])] += 1
-    mine = collections.Counter(tuple(r) for r in legacy.typed_visits_load(spark, folder).collect())
+    return ref
+
+
+def test_typed_visits(spark, folder, model):
+    ref = typed_reference(model, VISIT_LAYOUT, lambda m: m["log_type"] == 1)
+    assert collections.Counter(tuple(r) for r in legacy.typed_visits_load(spark, folder).collect()) == ref
+
+
+def test_typed_client_actions(spark, folder, model):
+    ref = typed_reference(model, CLIENT_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] in (1, 2))
+    assert collections.Counter(tuple(r) for r in legacy.typed_client_actions_load(spark, folder).collect()) == ref
+
+
+def test_typed_web_actions(spark, folder, model):
+    ref = typed_reference(model, WEB_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] == 3)
+    assert collections.Counter(tuple(r) for r in legacy.typed_web_actions_load(spark, folder).collect()) == ref
+
+
+def test_legacy_login_feed(spark, folder):
+    rows = pq.read_table(os.path.join(folder, "raw_log_lines.parquet")).to_pylist()
+    ref = collections.Counter()
+    for r in rows:
+        raw = r["raw"]
+        if raw is None or M.blank(raw.split("&", 1)[0]):
+            continue
+        # Decode the whole repaired text: a suffix after the object makes it undecodable.
+        plain = M.decode_plain(raw, r["day_dir"])
+        if plain is None or plain["log_type"] != 1:
+            continue
+        line = plain["line"]
+        if "access_time" not in line or "offline_time" in line:
+            continue
+        mp = M.cut_value_map(line, filled=True)
+        uid = 0 if "user_id" not in mp else M.strict_int(mp["user_id"])
+        tl = "" if "access_time" not in mp else M.time_login(mp["access_time"])
+        if uid is None or tl is None:
+            continue
+        ref[(plain["hp_stat_date"], uid, 3, tl)] += 1
+    mine = collections.Counter(tuple(r) for r in logins.legacy_login_report_job(spark, folder).collect())
     assert mine == ref
