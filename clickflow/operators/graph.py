@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     isolated nodes.  Labels only decrease, so the loop ends when a round
     changes none.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     sym = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     sym = sym.persist(StorageLevel.MEMORY_AND_DISK)
     all_nodes = sym.select(F.col("src").alias("node"))
@@ -69,7 +70,9 @@ def pagerank(
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N); the
     loop stops when no rank moves by more than ``tol``.
     """
-    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint(eager=True)
+    edges = e
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     e = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
     e = e.persist(StorageLevel.MEMORY_AND_DISK)

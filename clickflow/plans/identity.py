@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.graph import connected_components
 from clickflow.operators.records import mapped_records, non_empty
+from clickflow.session import ensure_checkpoint_dir
 from clickflow.sources import raw_log_lines
 
 # Device identifier keys, each its own namespace in the graph.
@@ -24,7 +25,10 @@ def identity_clusters_of(raw: DataFrame) -> DataFrame:
     )
     # One row per distinct identifier combination: the heavy account with
     # one device collapses to one row before any graph work.
-    combos = df.select(node_list.alias("nodes")).where(F.size("nodes") > 0).distinct()
+    # Written to the checkpoint folder: the edges and the node list both
+    # read it, and the iterations that follow start from a short lineage.
+    ensure_checkpoint_dir(raw.sparkSession)
+    combos = df.select(node_list.alias("nodes")).where(F.size("nodes") > 0).distinct().checkpoint(eager=True)
     edges = combos.select(
         F.col("nodes")[0].alias("src"), F.explode(F.slice(F.col("nodes"), F.lit(2), F.size("nodes"))).alias("dst")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.records import mapped_records, non_empty
+from clickflow.session import ensure_checkpoint_dir
 from clickflow.sources import raw_log_lines
 
 N_SEGMENTS = 4
@@ -60,9 +61,16 @@ def _assembled(cols):
     return VectorAssembler(inputCols=[f"__log_{c}" for c in cols], outputCol="__raw_features")
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Features are read by several fitting passes: compute them once and
+    keep them in the shared checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """KMeans segments of users over log-scaled, standardised activity features."""
-    feats = _log_features(user_features(mapped_records(raw_log_lines(spark, data_dir))))
+    feats = _saved(_log_features(user_features(mapped_records(raw_log_lines(spark, data_dir)))))
     pipe = Pipeline(
         stages=[
             _assembled(FEATURES),
@@ -84,7 +92,20 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     churned when no record follows in the next seven days.  The model then
     scores every user on features over the whole range.
     """
-    records = mapped_records(raw_log_lines(spark, data_dir)).where(F.col("user_id").isNotNull())
+    m = F.col("map_col")
+    records = _saved(
+        mapped_records(raw_log_lines(spark, data_dir))
+        .where(F.col("user_id").isNotNull())
+        .select(
+            "user_id",
+            "hp_stat_date",
+            "log_type",
+            "source",
+            F.create_map(
+                F.lit("frameid"), F.coalesce(m["frameid"], F.lit("")), F.lit("scode_id"), F.coalesce(m["scode_id"], F.lit(""))
+            ).alias("map_col"),
+        )
+    )
     last_day = records.agg(F.max("hp_stat_date")).first()[0]
     cutoff = F.date_sub(F.lit(last_day).cast("date"), CHURN_HORIZON_DAYS).cast("string")
     before = records.where(F.col("hp_stat_date") <= cutoff)
@@ -104,7 +125,7 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
             LogisticRegression(featuresCol="__features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    now = _log_features(user_features(records))
+    now = _saved(_log_features(user_features(records)))
     if train.select("label").distinct().count() < 2:
         return now.select("user_id", "last_day", F.lit(None).cast("double").alias("churn_probability"), F.lit(None).cast("boolean").alias("predicted_churn"))
     model = pipe.fit(train)
@@ -124,18 +145,26 @@ def bot_account_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     for its volume.  The score is their mean.
     """
     records = mapped_records(raw_log_lines(spark, data_dir))
-    day_totals = records.groupBy("hp_stat_date").agg(F.count(F.lit(1)).alias("__day_n"))
-    df = records.where(F.col("user_id").isNotNull())
     m = F.col("map_col")
-    per_day = df.groupBy("user_id", "hp_stat_date").agg(F.count(F.lit(1)).alias("__n")).join(day_totals, "hp_stat_date")
+    # One shared pre-aggregation per (user, day, hour, event id, page);
+    # every signal below is derived from it, so lines are decoded once.
+    grain = records.groupBy(
+        "user_id",
+        "hp_stat_date",
+        F.floor(F.unix_seconds("received_at") / 3600).alias("hour"),
+        non_empty(m["eid"]).alias("eid"),
+        non_empty(m["frameid"]).alias("frameid"),
+    ).agg(F.count(F.lit(1)).alias("__c"))
+    day_totals = grain.groupBy("hp_stat_date").agg(F.sum("__c").alias("__day_n"))
+    df = grain.where(F.col("user_id").isNotNull())
+    per_day = df.groupBy("user_id", "hp_stat_date").agg(F.sum("__c").alias("__n")).join(day_totals, "hp_stat_date")
     share = per_day.groupBy("user_id").agg(F.max(F.col("__n") / F.col("__day_n")).alias("max_day_share"))
-    hours = F.concat_ws(" ", "hp_stat_date", F.hour("received_at").cast("string"))
-    eids = df.where(non_empty(m["eid"]).isNotNull()).groupBy("user_id", m["eid"].alias("eid")).agg(F.count(F.lit(1)).alias("__c"))
+    eids = df.where(F.col("eid").isNotNull()).groupBy("user_id", "eid").agg(F.sum("__c").alias("__c"))
     repeats = eids.groupBy("user_id").agg((F.sum(F.col("__c") - 1) / F.sum("__c")).alias("repeat_share"))
     base = df.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.countDistinct(hours).alias("__hours"),
-        F.countDistinct(non_empty(m["frameid"])).alias("__frames"),
+        F.sum("__c").alias("n_records"),
+        F.countDistinct("hp_stat_date", "hour").alias("__hours"),
+        F.countDistinct("frameid").alias("__frames"),
     )
     out = base.join(share, "user_id").join(repeats, "user_id", "left").select(
         "user_id",
