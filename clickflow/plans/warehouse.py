@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.payload import warehouse_map
 from clickflow.operators.clean import decode_records, directory_day
 from clickflow.operators.routes import ROUTES, matched_routes
+from clickflow.session import scratch_dir
 from clickflow.sinks.partitions import overwrite_days
 from clickflow.sources import ingested_files, raw_log_lines, route_partitions
 from clickflow.sources.text_logs import day_dir_name
@@ -157,9 +158,42 @@ def merge_over_prior(prior: DataFrame, raw: DataFrame) -> DataFrame:
     return kept.select(*WAREHOUSE_COLUMNS).unionByName(warehouse_rows(raw).select(*WAREHOUSE_COLUMNS))
 
 
+WAREHOUSE_SCHEMA = "map_col map<string,string>, sip string, route string, hp_stat_date string"
+
+
+def read_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All six tables under ``root`` as ``route, map_col, sip, hp_stat_date``."""
+    return spark.read.schema(WAREHOUSE_SCHEMA).parquet(root).select(*WAREHOUSE_COLUMNS)
+
+
+def seed_warehouse(prior: DataFrame, root: str) -> None:
+    """Write existing warehouse rows as the tables' initial state."""
+    prior.select("map_col", "sip", "route", "hp_stat_date").hint("rebalance", "route", "hp_stat_date").write.mode(
+        "errorifexists"
+    ).partitionBy(
+        "route", "hp_stat_date"
+    ).parquet(root)
+
+
+def reload_all_days(raw: DataFrame, warehouse_root: str, quarantine_root: str | None = None) -> list[dt.date]:
+    """Load every directory day of ``raw`` over the tables under ``warehouse_root``."""
+    days = [dt.date.fromisoformat(d) for d in loaded_days(raw)]
+    load_days(raw, days, warehouse_root, quarantine_root)
+    return days
+
+
 def warehouse_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse tables after every directory day is loaded over the prior state."""
-    return merge_over_prior(route_partitions(spark, data_dir), raw_log_lines(spark, data_dir))
+    """Warehouse tables after every directory day is loaded over the prior state.
+
+    Runs the real load into a fresh folder: the prior rows are written as
+    the initial tables, every directory day is overwritten partition by
+    partition (emptying routes with no new rows), and the tables are read
+    back.
+    """
+    root = scratch_dir(spark, "partition-merge")
+    seed_warehouse(route_partitions(spark, data_dir), f"{root}/warehouse")
+    reload_all_days(raw_log_lines(spark, data_dir), f"{root}/warehouse", f"{root}/quarantine")
+    return read_warehouse_tables(spark, f"{root}/warehouse")
 
 
 def reload_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +237,19 @@ def incremental_rows(raw: DataFrame, finished: DataFrame) -> DataFrame:
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse rows of the files an interrupted run had not finished."""
-    return incremental_rows(raw_log_lines(spark, data_dir), ingested_files(spark, data_dir))
+    """Warehouse rows of the files an interrupted run had not finished.
+
+    Runs the restart job into a fresh folder, seeded with the stopped run's
+    file records, and returns the rows this run committed.
+    """
+    root = scratch_dir(spark, "incremental")
+    state, out = f"{root}/ingested_files", f"{root}/warehouse"
+    seed = ingested_files(spark, data_dir)
+    seed.write.parquet(state)
+    run_id = (seed.agg(F.max("run_id")).first()[0] or 0) + 1
+    ingest_new_files(raw_log_lines(spark, data_dir), state, out, run_id)
+    rows = spark.read.schema(WAREHOUSE_SCHEMA + ", file_name string, run_id bigint").parquet(out)
+    return read_committed_rows(rows, spark.read.parquet(state)).select(*WAREHOUSE_COLUMNS, "file_name")
 
 
 def ingest_new_files(
@@ -230,7 +275,9 @@ def ingest_new_files(
         if n_files == 0:
             return 0
         rows = warehouse_rows(todo, extra=["file_name"]).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        rows.write.mode("append").partitionBy("route", "hp_stat_date").parquet(warehouse_root)
+        rows.hint("rebalance", "route", "hp_stat_date").write.mode("append").partitionBy("route", "hp_stat_date").parquet(
+            warehouse_root
+        )
         (
             files.withColumn("run_id", F.lit(run_id).cast("bigint"))
             .withColumn("ingested_at", F.current_timestamp())
@@ -258,6 +305,9 @@ def _read_state(spark: SparkSession, state_path: str, seed_state: DataFrame | No
 
 def read_committed(spark: SparkSession, warehouse_root: str, state_path: str) -> DataFrame:
     """Warehouse rows whose (file, run) is recorded in the ingest state."""
-    rows = spark.read.parquet(warehouse_root)
-    state = spark.read.parquet(state_path).select("file_name", "run_id").distinct()
-    return rows.join(state, ["file_name", "run_id"], "left_semi")
+    rows = spark.read.schema(WAREHOUSE_SCHEMA + ", file_name string, run_id bigint").parquet(warehouse_root)
+    return read_committed_rows(rows, spark.read.parquet(state_path))
+
+
+def read_committed_rows(rows: DataFrame, state: DataFrame) -> DataFrame:
+    return rows.join(state.select("file_name", "run_id").distinct(), ["file_name", "run_id"], "left_semi")

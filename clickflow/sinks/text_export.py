@@ -42,4 +42,4 @@ def export_lines(raw: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
 
 def export_cleaned_text(raw: DataFrame, path: str, label: str = DEFAULT_LABEL) -> None:
     """Write the export as text files, one folder per day; an existing path is an error."""
-    export_lines(raw, label).write.mode("errorifexists").partitionBy("hp_stat_date").text(path)
+    export_lines(raw, label).hint("rebalance", "hp_stat_date").write.mode("errorifexists").partitionBy("hp_stat_date").text(path)

@@ -101,3 +101,18 @@ def test_http_delivery_records_failures(spark):
     receipts = post_json_rows(df, "http://example.invalid/login", transport_factory=factory).collect()
     got = sorted((r["http_status"] or 0, r["error"] is None) for r in receipts)
     assert got == [(0, False), (200, True), (200, True)]
+
+
+def test_incremental_ingest_restart(spark, tmp_path):
+    from clickflow.plans.warehouse import ingest_new_files, read_committed
+
+    state, out = str(tmp_path / "state"), str(tmp_path / "wh")
+    lines = day_lines("24-01-01", ["a=1", "a=2"])
+    lines += [("24-01-01", "g.log.tmp", dt.datetime(2024, 1, 1), env("a=3", 1, 2) + "&" + IP)]
+    raw = raw_df(spark, lines)
+    seed = spark.createDataFrame([("f.log", "24-01-01", 7, dt.datetime(2024, 1, 1))], "file_name string, day_dir string, run_id bigint, ingested_at timestamp")
+    seed.write.parquet(state)
+    assert ingest_new_files(raw, state, out, run_id=8) == 1
+    assert ingest_new_files(raw, state, out, run_id=9) == 0
+    rows = read_committed(spark, out, state).collect()
+    assert [(r["file_name"], r["map_col"]["a"]) for r in rows] == [("g.log.tmp", "3")]
