@@ -1,0 +1,132 @@
+"""Reference SQL (DuckDB dialect) stating some query results independently
+of the Spark code, over views named after the tables.  The tests run both
+and compare."""
+
+# Every raw line with its outcome ('blank', 'bad_json', 'missing_line' or
+# NULL) and the decoded fields of good records.  Java whitespace is spelled
+# out: tab, LF, VT, FF, CR, U+001C..U+001F, space, U+1680, U+2000..U+2006,
+# U+2008..U+200A, U+2028, U+2029, U+205F, U+3000.
+CLASSIFIED_LINES_SQL = r"""
+WITH t AS (
+  SELECT day_dir, file_name, received_at, raw,
+         CASE WHEN regexp_matches(day_dir, '^[0-9]{2}-[0-9]{2}-[0-9]{2}$') THEN '20' || day_dir END AS hp_stat_date,
+         NOT coalesce(regexp_matches(split_part(raw, '&', 1),
+             '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) AS is_blank,
+         replace(replace(raw, '\"', '"'), '\\u003d', '=') AS txt
+  FROM raw_log_lines
+), s AS (
+  SELECT *, CASE WHEN regexp_matches(txt, '&[^&]') THEN regexp_extract(txt, '&([^&]*)$', 1) END AS ip_suffix
+  FROM t
+), b AS (
+  SELECT *, CASE WHEN ip_suffix IS NULL THEN txt ELSE left(txt, length(txt) - length(ip_suffix) - 1) END AS body
+  FROM s
+), j AS (
+  SELECT *, CASE WHEN NOT is_blank AND json_valid('[' || body || ']') THEN ('[' || body || ']')::JSON END AS arr
+  FROM b
+), e AS (
+  SELECT *,
+    arr IS NOT NULL AND json_array_length(arr) = 1 AND json_type(arr, '$[0]') = 'OBJECT' AS is_object,
+    json_type(arr, '$[0].source') AS st, json_extract_string(arr, '$[0].source') AS sv,
+    json_type(arr, '$[0].logType') AS lt, json_extract_string(arr, '$[0].logType') AS lv
+  FROM j
+), c AS (
+  SELECT *,
+    is_object
+    AND (st IS NULL OR st = 'NULL' OR ((st IN ('BIGINT', 'UBIGINT') OR (st = 'VARCHAR' AND regexp_matches(sv, '^[0-9]+$'))) AND TRY_CAST(sv AS INTEGER) IS NOT NULL))
+    AND (lt IS NULL OR lt = 'NULL' OR ((lt IN ('BIGINT', 'UBIGINT') OR (lt = 'VARCHAR' AND regexp_matches(lv, '^[0-9]+$'))) AND TRY_CAST(lv AS INTEGER) IS NOT NULL))
+    AS codes_ok
+  FROM e
+)
+SELECT hp_stat_date, day_dir, file_name, received_at, raw,
+  CASE WHEN is_blank THEN 'blank'
+       WHEN NOT codes_ok THEN 'bad_json'
+       WHEN json_extract_string(arr, '$[0].line') IS NULL THEN 'missing_line' END AS outcome,
+  json_extract_string(arr, '$[0].line') AS j_line,
+  json_extract_string(arr, '$[0].sendTime') AS j_send_time,
+  coalesce(TRY_CAST(sv AS INTEGER), 0) AS j_source,
+  coalesce(TRY_CAST(lv AS INTEGER), 0) AS j_log_type,
+  coalesce(ip_suffix, json_extract_string(arr, '$[0].ipStr')) AS j_ip,
+  ip_suffix
+FROM c
+"""
+
+DECODED_RECORDS_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL})
+SELECT hp_stat_date, file_name, raw,
+  CASE WHEN outcome IS NULL THEN j_line END AS line,
+  CASE WHEN outcome IS NULL THEN j_send_time END AS send_time,
+  CASE WHEN outcome IS NULL THEN j_source ELSE 0 END AS source,
+  CASE WHEN outcome IS NULL THEN j_log_type ELSE 0 END AS log_type,
+  CASE WHEN outcome IS NULL THEN j_ip ELSE ip_suffix END AS ip,
+  outcome AS reason
+FROM k WHERE outcome IS NULL OR outcome <> 'blank'
+"""
+
+MALFORMED_REASON_COUNTS_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL})
+SELECT hp_stat_date, outcome AS reason, count(*) AS n FROM k WHERE outcome IS NOT NULL GROUP BY 1, 2
+"""
+
+FILE_HEALTH_REPORT_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL})
+SELECT file_name, min(hp_stat_date) AS hp_stat_date, count(*) AS n_lines,
+  count(*) FILTER (WHERE outcome = 'blank') AS n_blank,
+  count(*) FILTER (WHERE outcome = 'bad_json') AS n_bad_json,
+  count(*) FILTER (WHERE outcome = 'missing_line') AS n_missing_line,
+  count(*) FILTER (WHERE outcome IS NULL) AS n_good,
+  min(received_at) AS first_received, max(received_at) AS last_received,
+  file_name LIKE '%.tmp' AS is_open
+FROM k GROUP BY file_name
+"""
+
+LOGIN_ONLY_COUNT_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL})
+SELECT hp_stat_date,
+  count(*) FILTER (WHERE outcome IS NULL AND j_log_type = 1 AND contains(j_line, 'access_time') AND NOT contains(j_line, 'offline_time')) AS n_logins
+FROM k GROUP BY hp_stat_date
+"""
+
+ROUTE_OVERLAP_SUMMARY_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL})
+SELECT hp_stat_date,
+  (CASE WHEN strpos(j_line, 'application=browser') > 1 THEN 1 ELSE 0 END
+   + CASE WHEN contains(j_line, 'application=web') THEN 1 ELSE 0 END
+   + CASE WHEN j_log_type = 1 THEN 1 ELSE 0 END
+   + CASE WHEN j_log_type = 2 AND j_source IN (1, 2, 3, 4) THEN 1 ELSE 0 END)::INTEGER AS n_routes,
+  count(*) AS n_records
+FROM k WHERE outcome IS NULL GROUP BY 1, 2
+"""
+
+# Users per table and day need the payload's user_id: the last token whose
+# trimmed key is exactly user_id, value trimmed of U+0000..U+0020.
+ROUTE_DAILY_SUMMARY_SQL = f"""
+WITH k AS ({CLASSIFIED_LINES_SQL}),
+g AS (
+  SELECT hp_stat_date, j_line AS line, j_ip AS sip, j_log_type AS lt, j_source AS src,
+    regexp_replace(list_last(regexp_extract_all(j_line, '(?:^|[|])[\\x00-\\x20]*user_id[\\x00-\\x20]*=([^|]*)', 1)),
+                   '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS uid
+  FROM k WHERE outcome IS NULL
+),
+r AS (
+  SELECT 'pc_web' AS route, * FROM g WHERE strpos(line, 'application=browser') > 1
+  UNION ALL SELECT 'phone_web', * FROM g WHERE contains(line, 'application=web')
+  UNION ALL SELECT 'visit', * FROM g WHERE lt = 1
+  UNION ALL SELECT 'phone_client', * FROM g WHERE lt = 2 AND src IN (1, 2)
+  UNION ALL SELECT 'pc_client', * FROM g WHERE lt = 2 AND src = 4
+  UNION ALL SELECT 'client_web', * FROM g WHERE lt = 2 AND src = 3
+)
+SELECT hp_stat_date, route, count(*) AS n_records,
+  count(DISTINCT CASE WHEN uid <> '' THEN uid END) AS n_users, count(DISTINCT sip) AS n_ips
+FROM r GROUP BY 1, 2
+"""
+
+DELIVERY_FAILURE_REPORT_SQL = """
+WITH last AS (
+  SELECT user_id, time_login, arg_max({'s': http_status, 'e': error}, (sent_at, receipt_id)) AS l
+  FROM login_receipts GROUP BY 1, 2
+)
+SELECT r.user_id, r.time_login, count(*) AS n_attempts,
+  bool_or(coalesce(r.http_status BETWEEN 200 AND 299, false)) AS delivered,
+  any_value(last.l.s) AS last_status, any_value(last.l.e) AS last_error
+FROM login_receipts r JOIN last USING (user_id, time_login) GROUP BY 1, 2
+"""
