@@ -62,7 +62,7 @@ def test_login_feed(spark, folder, model):
     assert mine == ref
 
 
-def typed_reference(model, layout, keep):
+def typed_expected(model, layout, keep):
     ref = collections.Counter()
     for m in model:
         if m["reason"] is None and keep(m):
@@ -82,17 +82,17 @@ def typed_reference(model, layout, keep):
 
 
 def test_typed_visits(spark, folder, model):
-    ref = typed_reference(model, VISIT_LAYOUT, lambda m: m["log_type"] == 1)
+    ref = typed_expected(model, VISIT_LAYOUT, lambda m: m["log_type"] == 1)
     assert collections.Counter(tuple(r) for r in legacy.typed_visits_load(spark, folder).collect()) == ref
 
 
 def test_typed_client_actions(spark, folder, model):
-    ref = typed_reference(model, CLIENT_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] in (1, 2))
+    ref = typed_expected(model, CLIENT_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] in (1, 2))
     assert collections.Counter(tuple(r) for r in legacy.typed_client_actions_load(spark, folder).collect()) == ref
 
 
 def test_typed_web_actions(spark, folder, model):
-    ref = typed_reference(model, WEB_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] == 3)
+    ref = typed_expected(model, WEB_LAYOUT, lambda m: m["log_type"] == 2 and m["source"] == 3)
     assert collections.Counter(tuple(r) for r in legacy.typed_web_actions_load(spark, folder).collect()) == ref
 
 
