@@ -116,3 +116,44 @@ def residual_map(records: DataFrame, dictionary: DataFrame) -> DataFrame:
         .withColumn("other_map", F.coalesce("other_map", F.create_map().cast("map<string,string>")))
         .drop("__rid", "__wm")
     )
+
+
+# ---------------------------------------------------------------- named projections
+
+
+def payload_map_ip(records: DataFrame) -> DataFrame:
+    """Warehouse projection: first-equals ``map_col`` plus the client IP as ``sip``.
+
+    A payload ``ip`` key is left as it is; extra columns pass through.
+    """
+    return warehouse_map(records, "line", "map_col").withColumn("sip", F.col("ip"))
+
+
+def payload_map_legacy(records: DataFrame) -> DataFrame:
+    """Legacy projection without IP: the cut-value ``map_col``."""
+    return cut_value_map(records, "line", "map_col")
+
+
+def payload_map_ip_legacy(records: DataFrame) -> DataFrame:
+    """Legacy projection with IP: the cut-value ``map_col`` and ``sip``."""
+    return payload_map_legacy(records).withColumn("sip", F.col("ip"))
+
+
+def payload_residual_map(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``log_str, sip, other_map``: raw payload, IP, and the keys the dictionary lacks."""
+    return residual_map(records, dictionary).withColumn("log_str", F.col("line")).withColumn("sip", F.col("ip"))
+
+
+def typed_client_actions(records: DataFrame) -> DataFrame:
+    """Typed client layout (23 columns) with ``reason``."""
+    return typed_projection(records, "client")
+
+
+def typed_web_actions(records: DataFrame) -> DataFrame:
+    """Typed web layout (25 columns) with ``reason``."""
+    return typed_projection(records, "web")
+
+
+def typed_visits(records: DataFrame) -> DataFrame:
+    """Typed visit layout (20 columns) with ``reason``."""
+    return typed_projection(records, "visit")

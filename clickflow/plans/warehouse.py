@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.payload import warehouse_map
+from clickflow.operators.projections import payload_map_ip
 from clickflow.operators.clean import decode_records, directory_day
 from clickflow.operators.routes import ROUTES, matched_routes
 from clickflow.session import scratch_dir
@@ -31,11 +31,11 @@ WAREHOUSE_COLUMNS = ["route", "map_col", "sip", "hp_stat_date"]
 def warehouse_rows_from_records(good: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Route good records: one row per matching route, with ``map_col`` and ``sip``."""
     df = good.withColumn("__routes", matched_routes()).where(F.size("__routes") > 0)
-    df = warehouse_map(df, "line", "map_col")
+    df = payload_map_ip(df)
     return df.select(
         F.explode("__routes").alias("route"),
         "map_col",
-        F.col("ip").alias("sip"),
+        "sip",
         "hp_stat_date",
         *extra,
     )
@@ -47,6 +47,15 @@ def warehouse_rows(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return warehouse_rows_from_records(good, extra)
 
 
+def daily_fanout(raw: DataFrame) -> DataFrame:
+    """Clean a day's lines once and route them: ``route, map_col, sip, hp_stat_date``.
+
+    Blank lines drop out, rejects are left for :func:`quarantine_malformed`,
+    and every good record gives one row per matching table.
+    """
+    return warehouse_rows(raw)
+
+
 def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the six warehouse tables receive for every directory day."""
     return warehouse_rows(raw_log_lines(spark, data_dir))

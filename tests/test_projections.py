@@ -38,3 +38,10 @@ def test_typed_visit_rules(spark):
     assert (None, IP, None) in rows
     assert (7, None, None) in rows
     assert sum(1 for r in rows if r[2] == "bad_number") == 2
+
+
+def test_payload_map_ip_keeps_payload_ip(spark):
+    from clickflow.operators.projections import payload_map_ip
+
+    r = payload_map_ip(recs(spark, ["ip=10.0.0.1"], 1, 1)).collect()[0]
+    assert r["map_col"] == {"ip": "10.0.0.1"} and r["sip"] == IP
