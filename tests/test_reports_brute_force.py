@@ -150,3 +150,20 @@ def test_retention(spark, folder, records):
     got = {(r["cohort_day"], r["day_offset"]): (r["n_users"], r["cohort_size"]) for r in activity.retention_cohorts(spark, folder).collect()}
     assert got == ref
     assert days
+
+
+def test_version_history_extension(spark):
+    from clickflow.plans.sessions import extend_version_history, version_history_of
+
+    schema = "user_id int, log_type int, map_col map<string,string>"
+
+    def visits(rows):
+        return spark.createDataFrame(
+            [(u, 1, {"access_time": str(t), "client_version": v}) for u, t, v in rows], schema
+        )
+
+    first = [(1, 100, "5.1"), (1, 200, "5.1"), (1, 300, "5.2"), (2, 100, "5.0"), (3, 50, "4.9")]
+    second = [(1, 400, "5.2"), (1, 500, "5.3"), (2, 200, "5.1"), (2, 300, "5.1"), (4, 10, "5.3")]
+    extended = extend_version_history(version_history_of(visits(first)), version_history_of(visits(second)))
+    whole = version_history_of(visits(first + second))
+    assert sorted(map(tuple, extended.collect())) == sorted(map(tuple, whole.collect()))
