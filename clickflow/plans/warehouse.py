@@ -191,18 +191,26 @@ def reload_all_days(raw: DataFrame, warehouse_root: str, quarantine_root: str |
     return days
 
 
+def merge_into_warehouse(prior: DataFrame, raw: DataFrame, root: str) -> DataFrame:
+    """Run the load over a copy of the prior tables and return the result.
+
+    The prior rows are written as the initial tables under ``root``, every
+    directory day of ``raw`` is overwritten partition by partition
+    (emptying routes with no new rows), and the tables are read back.
+    """
+    seed_warehouse(prior, f"{root}/warehouse")
+    reload_all_days(raw, f"{root}/warehouse", f"{root}/quarantine")
+    return read_warehouse_tables(raw.sparkSession, f"{root}/warehouse")
+
+
 def warehouse_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse tables after every directory day is loaded over the prior state.
 
-    Runs the real load into a fresh folder: the prior rows are written as
-    the initial tables, every directory day is overwritten partition by
-    partition (emptying routes with no new rows), and the tables are read
-    back.
+    The prior rows of days that are not reloaded, unchanged and with their
+    repeats, plus the load's rows; :func:`merge_into_warehouse` produces the
+    same tables on storage.
     """
-    root = scratch_dir(spark, "partition-merge")
-    seed_warehouse(route_partitions(spark, data_dir), f"{root}/warehouse")
-    reload_all_days(raw_log_lines(spark, data_dir), f"{root}/warehouse", f"{root}/quarantine")
-    return read_warehouse_tables(spark, f"{root}/warehouse")
+    return merge_over_prior(route_partitions(spark, data_dir), raw_log_lines(spark, data_dir))
 
 
 def reload_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,27 @@ def test_incremental_ingest_restart(spark, tmp_path):
     assert ingest_new_files(raw, state, out, run_id=9) == 0
     rows = read_committed(spark, out, state).collect()
     assert [(r["file_name"], r["map_col"]["a"]) for r in rows] == [("g.log.tmp", "3")]
+
+
+def test_merge_job_matches_merged_rows(spark, tmp_path):
+    from clickflow.plans.warehouse import merge_into_warehouse, merge_over_prior
+
+    schema = "route string, map_col map<string,string>, sip string, hp_stat_date string"
+    prior = spark.createDataFrame(
+        [
+            ("visit", {"a": "old"}, None, "2023-12-31"),
+            ("visit", {"a": "old"}, None, "2023-12-31"),
+            ("pc_client", {"a": "stale"}, IP, "2024-01-01"),
+            ("phone_client", {"": "x"}, IP, "2024-01-01"),
+        ],
+        schema,
+    )
+    raw = raw_df(spark, day_lines("24-01-01", ["a=1", "a=1"]) + day_lines("24-01-02", ["b=2"], log_type=1))
+    on_disk = merge_into_warehouse(prior, raw, str(tmp_path / "run"))
+    in_plan = merge_over_prior(prior, raw)
+
+    def rows(df):
+        return sorted((r.route, tuple(sorted(r.map_col.items())), r.sip, r.hp_stat_date) for r in df.collect())
+
+    assert rows(on_disk) == rows(in_plan)
+    assert ("pc_client", (("a", "stale"),), IP, "2024-01-01") not in rows(on_disk)
