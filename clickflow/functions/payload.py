@@ -154,10 +154,42 @@ def warehouse_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col
     last-wins filter, which compares each key with the keys after it.
     """
     line = F.col(line_col)
+    keys = _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 1))
+    values = _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 2))
+    return _map_from_key_value_arrays(df, line, keys, values, out_col)
+
+
+# A token split into the text before its first "=", the text up to the
+# next "=" (or the token's end), and the rest of the token.
+_CUT_VALUE_TOKEN = r"(?:^|\|)([^|=]*)=([^|=]*)([^|]*)"
+
+
+def _cut_value_map_fast(df: DataFrame, line_col: str, out_col: str, filled: bool) -> DataFrame:
+    """Cut-value map from one regular expression over the line.
+
+    A token survives when some "=" is followed by another character: either
+    its first "=" is (the cut value is non-empty) or the rest of the token
+    has such an "=".  With ``filled`` the trimmed value must not be blank.
+    """
+    line = F.col(line_col)
+    parts = [F.regexp_extract_all(line, F.lit(_CUT_VALUE_TOKEN), g) for g in (1, 2, 3)]
+    zipped = F.arrays_zip(parts[0].alias("k"), parts[1].alias("v"), parts[2].alias("r"))
+
+    def keep(e):
+        ok = (F.length(e["v"]) > 0) | e["r"].rlike("=[^=]")
+        return ok & nonblank(e["v"]) if filled else ok
+
+    tmp = f"__cut_{out_col}"
+    df = df.withColumn(tmp, F.filter(zipped, keep))
+    keys = F.transform(F.col(tmp), lambda e: jtrim(e["k"]))
+    values = F.transform(F.col(tmp), lambda e: jtrim(e["v"]))
+    return _map_from_key_value_arrays(df, line, keys, values, out_col).drop(tmp)
+
+
+def _map_from_key_value_arrays(df: DataFrame, line: Column, keys: Column, values: Column, out_col: str) -> DataFrame:
+    """Last-wins map of aligned key and value arrays (bound to columns first)."""
     kt, vt = f"__keys_{out_col}", f"__values_{out_col}"
-    df = df.withColumn(kt, _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 1))).withColumn(
-        vt, _trim_all(F.regexp_extract_all(line, F.lit(_FIRST_EQUALS_TOKEN), 2))
-    )
+    df = df.withColumn(kt, keys).withColumn(vt, values)
     keys, values = F.col(kt), F.col(vt)
     entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
     last_only = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
@@ -171,9 +203,9 @@ def warehouse_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col
 
 def cut_value_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col") -> DataFrame:
     """Cut-value map, as read by the login feed and the legacy map tables."""
-    return with_payload_map(df, line_col, out_col, "cut_value")
+    return _cut_value_map_fast(df, line_col, out_col, filled=False)
 
 
 def filled_cut_value_map(df: DataFrame, line_col: str = "line", out_col: str = "map_col") -> DataFrame:
     """Cut-value map without blank values, as read by the typed tables."""
-    return with_payload_map(df, line_col, out_col, "filled_cut_value")
+    return _cut_value_map_fast(df, line_col, out_col, filled=True)
