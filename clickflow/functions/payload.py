@@ -169,7 +169,8 @@ def _cut_value_map_fast(df: DataFrame, line_col: str, out_col: str, filled: bool
 
     A token survives when some "=" is followed by another character: either
     its first "=" is (the cut value is non-empty) or the rest of the token
-    has such an "=".  With ``filled`` the trimmed value must not be blank.
+    has such an "=".  With ``filled`` the value, once trimmed, must not be
+    blank.
     """
     line = F.col(line_col)
     parts = [F.regexp_extract_all(line, F.lit(_CUT_VALUE_TOKEN), g) for g in (1, 2, 3)]
@@ -177,7 +178,7 @@ def _cut_value_map_fast(df: DataFrame, line_col: str, out_col: str, filled: bool
 
     def keep(e):
         ok = (F.length(e["v"]) > 0) | e["r"].rlike("=[^=]")
-        return ok & nonblank(e["v"]) if filled else ok
+        return ok & nonblank(jtrim(e["v"])) if filled else ok
 
     tmp = f"__cut_{out_col}"
     df = df.withColumn(tmp, F.filter(zipped, keep))
