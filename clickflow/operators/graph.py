@@ -62,13 +62,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 500,
+    tol: float = 1e-8,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank of ``src, dst, w`` edges: ``node, rank`` summing to 1.
 
-    rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N); the
-    loop stops when no rank moves by more than ``tol``.
+    rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N).  The
+    update is a contraction with factor d in the L1 norm, so once a round
+    changes the ranks by at most ``tol`` in total, every rank is within
+    ``tol * d / (1 - d)`` of the fixed point.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint(eager=True)
@@ -101,7 +103,7 @@ def pagerank(
         )
         new = _cut(new, round_no + 1)
         stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("__old"))).alias("delta"),
+            F.sum(F.abs(F.col("rank") - F.col("__old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
         ranks.unpersist()
