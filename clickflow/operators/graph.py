@@ -25,12 +25,12 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``edges`` has string columns ``src, dst`` (undirected); ``nodes`` adds
-    isolated nodes.  Labels only decrease, so the loop ends when a round
-    changes none.
+    isolated nodes.  Labels only decrease, so the loop always ends, when a
+    round changes none.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
@@ -40,14 +40,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = _cut(all_nodes.distinct().withColumn("component", F.col("node")), 1)
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         offers = sym.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("component").alias("offer")
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = (
-            labels.join(best, "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", F.col("component"))).alias("component"), F.col("component").alias("__old"))
+        hopped = labels.join(best, "node", "left").select(
+            "node",
+            F.least("component", F.coalesce("offer", F.col("component"))).alias("component"),
+            F.col("component").alias("__old"),
+        )
+        # Pointer jumping: a node also takes its label's label, which is in
+        # the same component and no larger; long chains then need about
+        # log2(length) rounds instead of their length.
+        label_of_label = labels.select(F.col("node").alias("component"), F.col("component").alias("__jump"))
+        new = hopped.join(label_of_label, "component", "left").select(
+            "node", F.least("component", F.coalesce("__jump", F.col("component"))).alias("component"), "__old"
         )
         new = _cut(new, round_no + 1)
         changed = new.where(F.col("component") != F.col("__old")).limit(1).count()
@@ -111,6 +121,8 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
     e.unpersist()
     nodes.unpersist()
     return ranks.select("node", "rank")

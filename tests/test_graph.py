@@ -34,3 +34,12 @@ def test_pagerank_fixed_point(spark):
     for name in names:
         assert abs(got[name] - r[idx[name]]) < 1e-6
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_connected_components_long_chain(spark):
+    n = 200
+    names = ["n%04d" % i for i in range(n)]
+    chain = [(names[i + 1], names[i]) for i in range(n - 1)] + [("x1", "x2")]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "src string, dst string")).collect()}
+    assert all(got[x] == "n0000" for x in names)
+    assert got["x1"] == got["x2"] == "x1"
