@@ -7,11 +7,8 @@ from clickflow.functions.payload import (
     cut_value_map,
     filled_cut_value_entries,
     filled_cut_value_map,
-    first_equals_entries,
-    last_wins_map,
-    sorted_entries,
+    materialize,
     warehouse_map,
-    with_payload_map,
 )
 from clickflow.functions.text import jtrim, nonblank, only_digits, unescape_record
 from clickflow.functions.timefmt import local_date, local_datetime_string, local_hour
@@ -25,12 +22,9 @@ __all__ = [
     "strict_long",
     "digits_int",
     "digits_long",
-    "first_equals_entries",
     "cut_value_entries",
     "filled_cut_value_entries",
-    "sorted_entries",
-    "last_wins_map",
-    "with_payload_map",
+    "materialize",
     "warehouse_map",
     "cut_value_map",
     "filled_cut_value_map",

@@ -19,10 +19,11 @@ escaping.  Three readings of a token are in use:
 Keys and values are trimmed of U+0000..U+0020.  When a key repeats, the
 last surviving token wins.  Keys are case-sensitive.
 
-Entries are arrays of ``struct<key, value, pos>``; :func:`last_wins_map`
-turns them into a map in O(n log n) per payload by sorting on
-``(key, pos descending)`` and keeping the first entry of each key, which
-does not depend on the session's map-key de-duplication policy.
+Maps are built from key and value arrays taken with one regular expression
+per line; when a key repeats, only its last entry is kept before the map is
+built, so the result does not depend on the session's map-key
+de-duplication policy.  :func:`cut_value_entries` lists the surviving
+tokens of the cut-value reading, repeats included.
 """
 
 from __future__ import annotations
@@ -37,25 +38,6 @@ def _tokens(line: Column) -> Column:
     return F.split(line, "[|]", -1)
 
 
-def first_equals_entries(line: Column) -> Column:
-    """Entries of the first-equals reading, in token order."""
-    positioned = F.transform(
-        _tokens(line),
-        lambda t, i: F.struct(
-            t.alias("tok"), F.instr(t, "=").alias("eq"), i.alias("pos")
-        ),
-    )
-    kept = F.filter(positioned, lambda x: x["eq"] > 1)
-    return F.transform(
-        kept,
-        lambda x: F.struct(
-            jtrim(F.substring_index(x["tok"], "=", 1)).alias("key"),
-            jtrim(F.substr(x["tok"], x["eq"] + 1)).alias("value"),
-            x["pos"].alias("pos"),
-        ),
-    )
-
-
 def cut_value_entries(line: Column) -> Column:
     """Entries of the cut-value reading, in token order."""
     positioned = F.transform(_tokens(line), lambda t, i: F.struct(t.alias("tok"), i.alias("pos")))
@@ -75,56 +57,6 @@ def filled_cut_value_entries(line: Column) -> Column:
     return F.filter(cut_value_entries(line), lambda e: nonblank(e["value"]))
 
 
-def _sorted_for_last_wins(entries: Column) -> Column:
-    return F.array_sort(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                e["key"].alias("key"), (-e["pos"]).alias("neg_pos"), e["value"].alias("value")
-            ),
-        )
-    )
-
-
-def last_wins_map(sorted_entries: Column) -> Column:
-    """Map of entries already sorted by :func:`sorted_entries`.
-
-    The argument must be a bound column (not an inline expression), because
-    it is referenced inside the lambda.
-    """
-    firsts = F.filter(
-        sorted_entries,
-        lambda e, i: ~F.get(sorted_entries, i - 1)["key"].eqNullSafe(e["key"]),
-    )
-    return F.map_from_entries(
-        F.transform(firsts, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    )
-
-
-def sorted_entries(entries: Column) -> Column:
-    """Entries sorted by key, later tokens first within a key."""
-    return _sorted_for_last_wins(entries)
-
-
-_DIALECTS = {
-    "first_equals": first_equals_entries,
-    "cut_value": cut_value_entries,
-    "filled_cut_value": filled_cut_value_entries,
-}
-
-
-def with_payload_map(df: DataFrame, line_col: str, out_col: str, dialect: str = "first_equals") -> DataFrame:
-    """Add ``out_col``, the last-wins map of ``line_col`` in a dialect.
-
-    Null lines give a null map.
-    """
-    tmp = f"__sorted_{out_col}"
-    entries = _DIALECTS[dialect](F.col(line_col))
-    df = df.withColumn(tmp, sorted_entries(entries))
-    m = F.when(F.col(line_col).isNotNull(), last_wins_map(F.col(tmp)))
-    return materialize(df, **{out_col: m}).drop(tmp)
-
-
 def materialize(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns computed once per row behind a generator.
 
