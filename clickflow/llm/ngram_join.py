@@ -9,10 +9,12 @@ Which pairs are counted keeps every link but not every pair:
 * a document with too few repeated shingles has no partner and leaves at once;
 * documents with equal sets count as one;
 * linked documents share one of their rarest shingles.  The documents of such
-  a shingle are first compared with the most typical of them only, its pivot;
-* a pair that this leaves in different components is compared unless its
-  distances from the pivot rule a link out: the Jaccard distance obeys the
-  triangle inequality.
+  a shingle are first compared with its pivot only: the one that has the
+  fewest rarer shingles, as the original of many edited copies does;
+* a pair that this leaves in different components is compared unless a link
+  is impossible: because shingles that only one document has leave too few to
+  share, or because of the distances from the pivot, as the Jaccard distance
+  obeys the triangle inequality.
 
 Defined results: a text of fewer than ``SHINGLE`` words has its whole word
 sequence as its one shingle; a null text or one without words has none and
@@ -108,7 +110,6 @@ def ranked_shingles(sets: DataFrame) -> DataFrame:
         rows.join(frequency, "shingle")
         .withColumn("shared", F.count("*").over(within))
         .where(F.col("shared") >= needed(F.col("size")))
-        .withColumn("typical", F.avg("frequency").over(within))
         .withColumn("place", F.row_number().over(within.orderBy("frequency", "shingle")) + F.col("size") - F.col("shared"))
     )
 
@@ -134,23 +135,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     fragments = saved(
         ranked.groupBy("node", "size", fragment.alias("fragment")).agg(F.collect_list("shingle").alias("part"))
     )
-    rare = ranked.where(F.col("place") <= F.col("size") - needed(F.col("size")) + 1).select("shingle", "node", "size", "typical")
-    pivots = rare.groupBy("shingle").agg(
-        F.max(F.struct("typical", "node", "size")).alias("pivot"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-        F.count("*").alias("rows"),
-    )
-    # shingles with the same documents ask the same question, once
-    groups = saved(
-        rare.join(pivots.where("rows > 1"), "shingle")
-        .select(
-            F.xxhash64("members", "rows").alias("group"), "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")
-        )
-        .distinct()
-    )
+    rare = ranked.where(F.col("place") <= F.col("size") - needed(F.col("size")) + 1)
+    pivots = rare.groupBy("shingle").agg(F.min(F.struct(F.col("place") / F.col("size"), "node")).node.alias("pivot"), F.count("*").alias("rows"))
+    # a pair that shares rare shingles has a pivot in common
+    groups = saved(rare.join(pivots.where("rows > 1"), "shingle").select("pivot", "node", "size", "shared").distinct())
 
-    def near(a: str, b: str) -> Column:
-        return F.least(a, b) >= limit * F.greatest(a, b)
+    def possible() -> Column:
+        """Whether two documents could link if they shared all that either of them shares with any other."""
+        most = F.least("shared", "shared_a")
+        return most >= limit * (F.col("size") + F.col("size_a") - most) - 1e-6
 
     to_pivot = groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     starred = saved(overlaps(to_pivot, fragments))
@@ -160,16 +153,16 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         groups.join(starred.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity"), ["node", "pivot"], "left")
         .join(first, "node")
         .join(first.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component")), "pivot")
-        .select("group", "node", "size", "component", "pivot_component", "similarity")
+        .select("pivot", "node", "size", "shared", "component", "pivot_component", "similarity")
         .where("similarity is not null")
     )
     measured = saved(measured)
     apart = measured.where("component != pivot_component").select(
-        "group", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "component", "similarity")]
+        "pivot", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "shared", "component", "similarity")]
     )
     rest = (
-        apart.join(measured, "group")
-        .where((F.col("component") != F.col("component_a")) & near("size", "size_a"))
+        apart.join(measured, "pivot")
+        .where((F.col("component") != F.col("component_a")) & possible())
         .where(F.abs(F.col("similarity") - F.col("similarity_a")) <= 1 - limit + 1e-9)
         .select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
         .distinct()
