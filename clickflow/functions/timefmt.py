@@ -29,6 +29,14 @@ def _local_seconds(epoch_seconds: Column, offset_seconds: int) -> Column:
     return F.when(in_epoch_range(s), s + F.lit(offset_seconds))
 
 
+def local_day_number(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
+    """Local days since 1970-01-01, for any 64-bit epoch-seconds value."""
+    s = epoch_seconds.cast("bigint")
+    second = F.pmod(s, F.lit(_SECONDS_PER_DAY))
+    day = F.floor(s / _SECONDS_PER_DAY)
+    return day + F.floor((second + F.lit(offset_seconds)) / _SECONDS_PER_DAY)
+
+
 def local_date(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
     """The local calendar date of an epoch-seconds value, as ``DATE``."""
     days = F.floor(_local_seconds(epoch_seconds, offset_seconds) / _SECONDS_PER_DAY).cast("int")
@@ -37,8 +45,8 @@ def local_date(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS
 
 def local_hour(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
     """The local hour of day (0..23) of an epoch-seconds value."""
-    sod = F.pmod(_local_seconds(epoch_seconds, offset_seconds), F.lit(_SECONDS_PER_DAY))
-    return (sod / 3600).cast("int")
+    second = F.pmod(epoch_seconds.cast("bigint"), F.lit(_SECONDS_PER_DAY)) + F.lit(offset_seconds)
+    return (F.pmod(second, F.lit(_SECONDS_PER_DAY)) / 3600).cast("int")
 
 
 def local_datetime_string(epoch_seconds: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:

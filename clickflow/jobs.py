@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         days = [args.as_of + dt.timedelta(days=k) for k in range(args.diff_day, 0)]
         raw = scan_daily_logs(spark, args.root, days=days) if days else None
         if raw is not None:
-            backfill_days(raw, args.as_of, args.diff_day, args.warehouse, args.quarantine)
+            backfill_days(raw, args.as_of, args.diff_day, args.warehouse, args.quarantine, days_exist=True)
     elif args.job == "logins":
         raw = scan_daily_logs(spark, args.root, days=[args.day])
         send_login_feed(raw, args.url, args.receipts, partitions=args.connections)

@@ -88,6 +88,9 @@ def _valid_code(c: Column) -> Column:
     return c.isNull() | (c.rlike(_CODE_TEXT) & c.try_cast("int").isNotNull())
 
 
+_END_OF_BODY = "end of the body"
+
+
 def decode_envelopes(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add the decoded envelope fields and ``reason``.
 
@@ -95,15 +98,21 @@ def decode_envelopes(df: DataFrame, body_col: str = "body") -> DataFrame:
     decoded values, kept for rejects too) and ``reason``.  Absent or null
     codes are 0.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), _ENVELOPE_ARRAY)
+    # The parser stops at a closing bracket and ignores what follows, so a
+    # last element shows that it has read the whole body.
+    whole = F.concat(F.lit("["), F.col(body_col), F.lit(f',{{"line":"{_END_OF_BODY}"}}]'))
+    parsed = F.from_json(whole, _ENVELOPE_ARRAY, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parse sits inside a generator so that filters on the decoded
     # fields cannot be pushed below it, which would copy the JSON parse into
     # every predicate.  The generator emits exactly one row per input row.
     df = materialize(df, __arr=parsed)
     arr = F.col("__arr")
-    df = df.withColumn("__env", F.when(F.size(arr) == 1, arr.getItem(0))).drop("__arr")
+    df = df.withColumn("__env", F.when((F.size(arr) == 2) & (F.get(arr, F.lit(1))["line"] == _END_OF_BODY), arr.getItem(0))).drop("__arr")
     env = F.col("__env")
-    ok = env.isNotNull() & _valid_code(env["source"]) & _valid_code(env["logType"])
+    # only digits may be quoted; the schema reads both forms as text
+    quoted = F.col(body_col).rlike(r'"(source|logType)"\s*:\s*"-')
+    negative = F.coalesce(env["source"].startswith("-") | env["logType"].startswith("-"), F.lit(False))
+    ok = env.isNotNull() & _valid_code(env["source"]) & _valid_code(env["logType"]) & ~(negative & quoted)
     reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit("bad_json")).when(env["line"].isNull(), F.lit("missing_line"))
     return (
         df.withColumn("reason", reason)

@@ -2,27 +2,22 @@
 minimum-label propagation and weighted PageRank by power iteration.
 
 Each round is a join of edges with the current labels or ranks followed by
-an aggregate; one small action per round decides convergence.  Lineage is
-cut with ``checkpoint()`` every few rounds, into the shared checkpoint
-directory the session names.
+an aggregate; one small action per round decides convergence.  Every round is
+written with ``checkpoint()`` to the shared folder that the session names, so
+plans stay short, a lost executor costs one round, and nothing stays cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 5
 
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _cut(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -32,17 +27,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     isolated nodes.  Labels only decrease, so the loop always ends, when a
     round changes none.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    sym = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    sym = sym.persist(StorageLevel.MEMORY_AND_DISK)
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    both = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    sym = _cut(e.select(both.alias("e")).select("e.src", "e.dst").distinct())
     all_nodes = sym.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = _cut(all_nodes.distinct().withColumn("component", F.col("node")), 1)
-    round_no = 0
+    labels = _cut(all_nodes.distinct().withColumn("component", F.col("node")))
     while True:
-        round_no += 1
         offers = sym.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("component").alias("offer")
         )
@@ -59,14 +51,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         new = hopped.join(label_of_label, "component", "left").select(
             "node", F.least("component", F.coalesce("__jump", F.col("component"))).alias("component"), "__old"
         )
-        new = _cut(new, round_no + 1)
-        changed = new.where(F.col("component") != F.col("__old")).limit(1).count()
-        labels.unpersist()
+        new = _cut(new)
         labels = new.drop("__old")
-        if changed == 0:
-            break
-    sym.unpersist()
-    return labels
+        if new.where(F.col("component") != F.col("__old")).isEmpty():
+            return labels
 
 
 def pagerank(
@@ -82,23 +70,19 @@ def pagerank(
     changes the ranks by at most ``tol`` in total, every rank is within
     ``tol * d / (1 - d)`` of the fixed point.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint(eager=True)
-    edges = e
+    edges = e = _cut(edges.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
-    e = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    e = e.persist(StorageLevel.MEMORY_AND_DISK)
+    e = _cut(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.col("out").isNull().alias("dangling")
+    nodes = _cut(
+        nodes.join(out.withColumnRenamed("src", "node"), "node", "left").select("node", F.col("out").isNull().alias("dangling"))
     )
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)), 1)
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = (
             e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -111,18 +95,15 @@ def pagerank(
             (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("__old"),
         )
-        new = _cut(new, round_no + 1)
+        new = _cut(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("__old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks.unpersist()
         ranks = new.drop("__old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] <= tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
-    e.unpersist()
-    nodes.unpersist()
     return ranks.select("node", "rank")

@@ -82,39 +82,24 @@ def visit_map_ip_override(records: DataFrame) -> DataFrame:
     ).drop("__m")
 
 
-# Dictionaries up to this many distinct keys are placed in the plan as a
-# literal array; larger ones are matched with a distributed join.
-DICTIONARY_INLINE_LIMIT = 50_000
-
-
 def residual_map(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``other_map``: the warehouse map without keys listed in ``dictionary``.
 
     Dictionary lines are compared exactly (untrimmed, case-sensitive); blank
-    keys always stay.  The dictionary is read once; when it is small it is
-    inlined into the expression, otherwise map entries are matched against
-    it with an anti join and regrouped per record.
+    keys always stay.  Records repeat few combinations of keys, so the
+    dictionary is matched once per combination, in a join of its distinct
+    keys, and the records look up their combination.
     """
+    df = warehouse_map(records, "line", "__wm").withColumn("__keys", F.array_sort(F.map_keys("__wm")))
     keys = dictionary.select("key").distinct()
-    n_keys = keys.count()
-    df = warehouse_map(records, "line", "__wm")
-    if n_keys <= DICTIONARY_INLINE_LIMIT:
-        listed = [r[0] for r in keys.collect()]
-        known = F.array(*[F.lit(k) for k in listed]) if listed else F.array().cast("array<string>")
-        return df.withColumn(
-            "other_map",
-            F.map_filter("__wm", lambda k, v: ~nonblank(k) | ~F.array_contains(known, k)),
-        ).drop("__wm")
-    df = df.withColumn("__rid", F.monotonically_increasing_id())
-    entries = df.select("__rid", F.explode("__wm").alias("key", "value"))
-    kept = entries.join(keys, "key", "left_anti").unionByName(
-        entries.join(keys, "key", "left_semi").where(~nonblank(F.col("key")))
-    )
-    regrouped = kept.groupBy("__rid").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("other_map"))
+    named = df.select("__keys").distinct().select("__keys", F.explode("__keys").alias("key")).where(nonblank(F.col("key")))
+    known = named.join(keys, "key", "left_semi").groupBy("__keys").agg(F.collect_set("key").alias("__known"))
+    known = known.withColumnRenamed("__keys", "__of")
+    listed = F.coalesce("__known", F.array().cast("array<string>"))
     return (
-        df.join(regrouped, "__rid", "left")
-        .withColumn("other_map", F.coalesce("other_map", F.create_map().cast("map<string,string>")))
-        .drop("__rid", "__wm")
+        df.join(known, F.col("__keys") == F.col("__of"), "left")
+        .withColumn("other_map", F.map_filter("__wm", lambda k, v: ~F.array_contains(listed, k)))
+        .drop("__wm", "__keys", "__of", "__known")
     )
 
 

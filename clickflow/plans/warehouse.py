@@ -11,9 +11,11 @@ bounded by the number of (table, day) pairs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,15 +113,17 @@ def load_days(
     days: Sequence[dt.date],
     warehouse_root: str,
     quarantine_root: str | None = None,
+    days_exist: bool = False,
 ) -> dict:
     """Load day directories into the warehouse, replacing those days' partitions.
 
-    Fails before writing if a day has no directory.  Decoding runs once per
+    Fails before writing if a day has no lines, unless ``days_exist`` says
+    that its directory was found; a day without lines is then emptied.  Decoding runs once per
     day range: the decoded records are persisted (memory, spilling to disk)
     for the warehouse write and the quarantine write, then released.
     Returns the emptied partitions of both outputs.
     """
-    dirs = require_day_dirs(raw, days)
+    dirs = [day_dir_name(d) for d in days] if days_exist else require_day_dirs(raw, days)
     if not dirs:
         return {"warehouse_emptied": [], "quarantine_emptied": []}
     iso_days = [d.isoformat() for d in days]
@@ -142,11 +146,14 @@ def backfill_days(
     diff_day: int,
     warehouse_root: str,
     quarantine_root: str | None = None,
+    days_exist: bool = False,
 ) -> list[dt.date]:
-    """Reload ``as_of + diff_day`` through yesterday with one ``as_of`` for the run."""
+    """Reload ``as_of + diff_day`` through yesterday, day by day, with one ``as_of`` for the run."""
     days = backfill_day_list(as_of, diff_day)
-    if days:
-        load_days(raw, days, warehouse_root, quarantine_root)
+    if not days_exist:
+        require_day_dirs(raw, days)
+    for day in days:
+        load_days(raw, [day], warehouse_root, quarantine_root, days_exist=True)
     return days
 
 
@@ -263,8 +270,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     state, out = f"{root}/ingested_files", f"{root}/warehouse"
     seed = ingested_files(spark, data_dir)
     seed.write.parquet(state)
-    run_id = (seed.agg(F.max("run_id")).first()[0] or 0) + 1
-    ingest_new_files(raw_log_lines(spark, data_dir), state, out, run_id)
+    ingest_new_files(raw_log_lines(spark, data_dir), state, out)
     rows = spark.read.schema(WAREHOUSE_SCHEMA + ", file_name string, run_id bigint").parquet(out)
     return read_committed_rows(rows, spark.read.parquet(state)).select(*WAREHOUSE_COLUMNS, "file_name")
 
@@ -273,7 +279,7 @@ def ingest_new_files(
     raw: DataFrame,
     state_path: str,
     warehouse_root: str,
-    run_id: int,
+    run_id: int | None = None,
     seed_state: DataFrame | None = None,
 ) -> int:
     """Append the rows of unrecorded files, then record those files.
@@ -281,8 +287,10 @@ def ingest_new_files(
     Rows carry ``run_id``; :func:`read_committed` shows only rows whose
     (file, run) pair is recorded, so rows of a run that died before
     recording its files stay invisible and a restart duplicates nothing.
+    Every attempt needs an id of its own, which is drawn unless given.
     Returns the number of files recorded.
     """
+    run_id = uuid.uuid4().int >> 65 if run_id is None else run_id
     spark = raw.sparkSession
     state = _read_state(spark, state_path, seed_state)
     todo = unfinished_lines(raw, state).persist(StorageLevel.MEMORY_AND_DISK)
@@ -310,7 +318,9 @@ def ingest_new_files(
 def _read_state(spark: SparkSession, state_path: str, seed_state: DataFrame | None) -> DataFrame:
     try:
         state = spark.read.parquet(state_path).select("file_name", "day_dir", "run_id", "ingested_at")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # an unreadable state must not count as an empty one
+            raise
         state = None
     if seed_state is not None:
         seed = seed_state.select("file_name", "day_dir", "run_id", "ingested_at")

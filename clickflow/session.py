@@ -33,8 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and per-run outputs.
 
     This is ``spark.checkpoint.dir`` when the session names one, else the
-    context's checkpoint directory, else a folder below the SQL warehouse
-    directory, which a cluster keeps on shared storage.
+    context's checkpoint directory.  A local session falls back to a folder
+    below the SQL warehouse directory; on a cluster that could be a disk that
+    executors don't share, so a missing setting is an error there.
     """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         or spark.sparkContext.getCheckpointDir()
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickflow_checkpoints"
     return root.rstrip("/")
 

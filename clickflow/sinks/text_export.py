@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clickflow.operators.clean import classify_lines
 
 DEFAULT_LABEL = "Rec"
+# A payload may hold line breaks, so a record ends with a record separator and a line break.
+RECORD_END = "\x1e\n"
 
 
 def _shown(c: Column) -> Column:
@@ -42,4 +44,5 @@ def export_lines(raw: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
 
 def export_cleaned_text(raw: DataFrame, path: str, label: str = DEFAULT_LABEL) -> None:
     """Write the export as text files, one folder per day; an existing path is an error."""
-    export_lines(raw, label).hint("rebalance", "hp_stat_date").write.mode("errorifexists").partitionBy("hp_stat_date").text(path)
+    rows = export_lines(raw, label).hint("rebalance", "hp_stat_date")
+    rows.write.mode("errorifexists").partitionBy("hp_stat_date").option("lineSep", RECORD_END).text(path)

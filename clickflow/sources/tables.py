@@ -18,25 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A file written as one row group is scanned by one task, which leaves
-    the other cores idle while the per-line decoding runs.  Large inputs
-    already have many splits and are returned unchanged, so no shuffle is
-    added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector lines: ``day_dir, file_name, received_at, raw``."""
-    return spread_small_input(
-        read_table(spark, data_dir, "raw_log_lines").select("day_dir", "file_name", "received_at", "raw")
-    )
+    return read_table(spark, data_dir, "raw_log_lines").select("day_dir", "file_name", "received_at", "raw")
 
 
 def key_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

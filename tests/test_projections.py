@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from clickflow.operators import projections
 from clickflow.operators.projections import residual_map, typed_projection, visit_map_ip_override
 from helpers import env, raw_df
 from clickflow.operators.clean import good_records
@@ -14,16 +13,13 @@ def recs(spark, payloads, source=3, log_type=2):
     return good_records(raw_df(spark, [env(p, source, log_type) + "&" + IP for p in payloads]))
 
 
-def test_residual_map_both_paths(spark, monkeypatch):
+def test_residual_map_keeps_unlisted_keys(spark):
     payloads = ["user_id=1|GUID=g|x=a=b", " =v|guid =z|url=u", "a=1|a=2|user_id=3"]
     dictionary = spark.createDataFrame([("user_id",), ("guid ",), ("url",), ("user_id",), ("",)], "key string")
     expected = [{"GUID": "g", "x": "a=b"}, {"": "v", "guid": "z"}, {"a": "2"}]
-    inline = [r["other_map"] for r in residual_map(recs(spark, payloads), dictionary).orderBy("raw").collect()]
-    monkeypatch.setattr(projections, "DICTIONARY_INLINE_LIMIT", 0)
-    joined = [r["other_map"] for r in residual_map(recs(spark, payloads), dictionary).orderBy("raw").collect()]
+    found = [r["other_map"] for r in residual_map(recs(spark, payloads), dictionary).orderBy("raw").collect()]
     order = sorted(range(3), key=lambda i: env(payloads[i], 3, 2) + "&" + IP)
-    assert inline == [expected[i] for i in order]
-    assert joined == inline
+    assert found == [expected[i] for i in order]
 
 
 def test_visit_ip_override(spark):
