@@ -115,13 +115,13 @@ def ranked_shingles(sets: DataFrame) -> DataFrame:
 
 
 def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """``a, b, similarity`` of pairs of nodes: shared shingles per fragment, summed per pair."""
+    """``a, b, common, similarity`` of pairs of nodes: shared shingles per fragment, summed per pair."""
     left = fragments.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("part").alias("part_a"))
     right = fragments.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("part").alias("part_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"])
     shared = F.sum(F.size(F.array_intersect("part_a", "part_b")))
-    return partial.groupBy("a", "b", "size_a", "size_b").agg(shared.alias("shared")).select(
-        "a", "b", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity")
+    return partial.groupBy("a", "b", "size_a", "size_b").agg(shared.alias("common")).select(
+        "a", "b", "common", (F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))).alias("similarity")
     )
 
 
@@ -141,8 +141,12 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     groups = saved(rare.join(pivots.where("rows > 1"), "shingle").select("pivot", "node", "size", "shared").distinct())
 
     def possible() -> Column:
-        """Whether two documents could link if they shared all that either of them shares with any other."""
-        most = F.least("shared", "shared_a")
+        """Whether two documents could link if they shared all they can.
+
+        That is, of the pivot's shingles and of the others that more than one
+        document has, as many as the one with fewer of them has.
+        """
+        most = F.least("common", "common_a") + F.least(F.col("shared") - F.col("common"), F.col("shared_a") - F.col("common_a"))
         return most >= limit * (F.col("size") + F.col("size_a") - most) - 1e-6
 
     to_pivot = groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -150,15 +154,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     links = starred.where(F.col("similarity") >= limit).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     first = connected_components(links, groups.select("node").distinct())
     measured = (
-        groups.join(starred.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity"), ["node", "pivot"], "left")
+        groups.join(starred.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "common", "similarity"), ["node", "pivot"], "left")
         .join(first, "node")
         .join(first.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component")), "pivot")
-        .select("pivot", "node", "size", "shared", "component", "pivot_component", "similarity")
+        .select("pivot", "node", "size", "shared", "common", "component", "pivot_component", "similarity")
         .where("similarity is not null")
     )
     measured = saved(measured)
     apart = measured.where("component != pivot_component").select(
-        "pivot", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "shared", "component", "similarity")]
+        "pivot", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "shared", "common", "component", "similarity")]
     )
     rest = (
         apart.join(measured, "pivot")

@@ -23,11 +23,11 @@ from clickflow.llm.common import SPACE, WORD, bound, saved, text_or_empty
 
 #: What each rule measures, from the columns of ``measures``; larger is worse.
 RULES = {
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "repeated_words": F.try_divide("n_repeat_words", "n_words"),
-    "repeated_lines": F.try_divide("n_dup_lines", "n_lines"),
-    "capitals": F.try_divide("n_capitals", "word_chars"),
-    "long_words": F.try_divide(F.col("word_chars"), 40 * F.col("n_words")),
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "long_words": "try_divide(word_chars, 40 * n_words)",
 }
 #: Candidate cutoffs of a rule are k / STEPS for k from 1 to STEPS.
 STEPS = 50
@@ -106,7 +106,7 @@ def binomial_tail(hits: Column, trials: Column, risk: float) -> Column:
 def _scores() -> Column:
     """Each rule's value as the largest k with k / STEPS at or below it."""
     values = [
-        F.struct(F.lit(name).alias("rule"), F.least(F.floor(F.coalesce(value, F.lit(0.0)) * STEPS), F.lit(STEPS)).cast("int").alias("step"))
+        F.struct(F.lit(name).alias("rule"), F.least(F.floor(F.coalesce(F.expr(value), F.lit(0.0)) * STEPS), F.lit(STEPS)).cast("int").alias("step"))
         for name, value in RULES.items()
     ]
     return F.array(*values)
