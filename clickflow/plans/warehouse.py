@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.projections import payload_map_ip
 from clickflow.operators.clean import decode_records, directory_day
+from clickflow.operators.records import non_empty, user_of
 from clickflow.operators.routes import ROUTES, matched_routes
-from clickflow.session import scratch_dir
-from clickflow.sinks.partitions import overwrite_days
+from clickflow.session import ensure_checkpoint_dir, scratch_dir
+from clickflow.sinks.partitions import overwrite_days, overwrite_partitions
 from clickflow.sources import ingested_files, raw_log_lines, route_partitions
 from clickflow.sources.text_logs import day_dir_name
 
@@ -220,6 +221,39 @@ def warehouse_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_over_prior(route_partitions(spark, data_dir), raw_log_lines(spark, data_dir))
 
 
+def without_account(rows: DataFrame, account: int) -> DataFrame:
+    """``rows`` with ``erased``: whether a row is the account's, or came without a user from one of its devices."""
+    user, guid = user_of(F.col("map_col")), non_empty(F.col("map_col")["guid"])
+    devices = rows.where(user == account).select(guid.alias("device")).where("device is not null").distinct()
+    own = F.coalesce(user == account, F.col("device").isNotNull())
+    # only rows without a user look for their device, so a busy device of known users isn't joined
+    return rows.join(devices, F.when(user.isNull(), guid) == F.col("device"), "left").withColumn("erased", own).drop("device")
+
+
+def erase_account(spark: SparkSession, root: str, account: int) -> list[tuple[str, str]]:
+    """Rewrite the partitions that hold records of the account, and return them as (table, day)."""
+    rows = without_account(read_warehouse_tables(spark, root), account)
+    touched = [tuple(r) for r in rows.where("erased").select("route", "hp_stat_date").distinct().collect()]
+    if touched:
+        names = F.concat_ws("/", "route", "hp_stat_date").isin(["/".join(t) for t in touched])
+        ensure_checkpoint_dir(spark)
+        # the rows are kept apart before their own partitions are overwritten
+        kept = rows.where(names & ~F.col("erased")).drop("erased").checkpoint()
+        overwrite_partitions(kept, root, ["route", "hp_stat_date"], touched)
+    return sorted(touched)
+
+
+ERASED_ACCOUNT = 1000001
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six warehouse tables after the records of account 1000001 were removed."""
+    root = scratch_dir(spark, "erasure")
+    merge_into_warehouse(route_partitions(spark, data_dir), raw_log_lines(spark, data_dir), root)
+    erase_account(spark, f"{root}/warehouse", ERASED_ACCOUNT)
+    return read_warehouse_tables(spark, f"{root}/warehouse")
+
+
 def reload_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after a full reload, per replaced (day, table)."""
     raw = raw_log_lines(spark, data_dir)

@@ -6,6 +6,7 @@ from clickflow.streaming.jobs import (
     streaming_active_users_windows,
     streaming_login_feed,
     streaming_malformed_windows,
+    streaming_quarantine_counts,
     streaming_route_counts,
     streaming_sessions,
     streaming_warehouse_append,
@@ -14,6 +15,7 @@ from clickflow.streaming.jobs import (
 __all__ = [
     "raw_line_stream",
     "streaming_warehouse_append",
+    "streaming_quarantine_counts",
     "streaming_route_counts",
     "streaming_login_feed",
     "streaming_malformed_windows",

@@ -96,5 +96,5 @@ def test_legacy_tables_are_overwritten_by_day(spark, tmp_path):
     for _ in range(2):
         legacy.load_legacy_days(raw_df(spark, lines), keys, days, f"{tmp_path}/t", f"{tmp_path}/q")
     assert spark.read.parquet(f"{tmp_path}/t/typed_visit").count() == 1
-    assert spark.read.parquet(f"{tmp_path}/t/residual_web").first()["other_map"] == {"new": "1"}
+    assert spark.read.parquet(f"{tmp_path}/t/residual_client_web").first()["other_map"] == {"new": "1"}
     assert spark.read.parquet(f"{tmp_path}/q").count() == 1

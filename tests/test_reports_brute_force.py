@@ -152,18 +152,19 @@ def test_retention(spark, folder, records):
     assert days
 
 
-def test_version_history_extension(spark):
-    from clickflow.plans.sessions import extend_version_history, version_history_of
-
-    schema = "user_id int, log_type int, map_col map<string,string>"
+def test_version_history_updates(spark, tmp_path):
+    from clickflow.plans.sessions import VersionHistory, version_history_of
 
     def visits(rows):
-        return spark.createDataFrame(
-            [(u, 1, {"access_time": str(t), "client_version": v}) for u, t, v in rows], schema
-        )
+        schema = "user_id int, log_type int, map_col map<string,string>"
+        return spark.createDataFrame([(u, 1, {"access_time": str(t), "client_version": v}) for u, t, v in rows], schema)
 
     first = [(1, 100, "5.1"), (1, 200, "5.1"), (1, 300, "5.2"), (2, 100, "5.0"), (3, 50, "4.9")]
     second = [(1, 400, "5.2"), (1, 500, "5.3"), (2, 200, "5.1"), (2, 300, "5.1"), (4, 10, "5.3")]
-    extended = extend_version_history(version_history_of(visits(first)), version_history_of(visits(second)))
-    whole = version_history_of(visits(first + second))
-    assert sorted(map(tuple, extended.collect())) == sorted(map(tuple, whole.collect()))
+    late = [(1, 150, "5.0"), (1, 90, "5.1"), (3, 40, "4.8"), (2, 100, "4.0")]
+    history, seen = VersionHistory(spark, f"{tmp_path}/history"), []
+    for batch in (first, second, late):
+        seen = seen + batch
+        history.update(visits(seen), batch=visits(batch))
+        assert sorted(map(str, history.periods().collect())) == sorted(map(str, version_history_of(visits(seen)).collect()))
+    assert history.update(visits(seen), batch=visits(late)).count() == 0
