@@ -6,6 +6,8 @@ Features are per-user aggregates computed by Spark; models come from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -32,6 +34,8 @@ FEATURES = [
     "web_share",
     "records_per_day",
 ]
+# Days since the user last opened the app come on top for churn.
+CHURN_FEATURES = [*FEATURES, "recency"]
 
 
 def user_features(records: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def user_features(records: DataFrame) -> DataFrame:
     return feats.withColumn("records_per_day", F.col("n_records") / F.col("n_days"))
 
 
-def _log_features(df: DataFrame) -> DataFrame:
-    for c in FEATURES:
+def _log_features(df: DataFrame, names: list[str] = FEATURES) -> DataFrame:
+    for c in names:
         df = df.withColumn(f"__log_{c}", F.log1p(F.col(c).cast("double")))
     return df
 
@@ -84,56 +88,51 @@ def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that an active user does not return within seven days.
+def churn_examples(records: DataFrame, last_day: str) -> DataFrame:
+    """Features of the users who opened the app in the ``CHURN_HORIZON_DAYS`` days up to ``last_day``."""
+    end = F.lit(last_day).cast("date")
+    age = F.date_diff(end, F.col("hp_stat_date").cast("date"))
+    window = records.where(age.between(0, CHURN_HORIZON_DAYS - 1))
+    opened = window.where("log_type = 1").groupBy("user_id").agg(F.min(age).alias("recency"))
+    return _log_features(user_features(window).join(opened, "user_id"), CHURN_FEATURES)
+
 
-    Training labels come from the data itself: features are taken up to a
-    cutoff seven days before the last directory day, and a user is labelled
-    churned when no record follows in the next seven days.  The model then
-    scores every user on features over the whole range.
+def churn_scores(records: DataFrame, last_day: str) -> DataFrame:
+    """Chance that each user active up to ``last_day`` doesn't open the app in the days that follow.
+
+    The model learns from the window before: the same features one horizon
+    earlier, and who opened the app since.  If all of those users stayed, or
+    all left, their smoothed rate is everyone's score.
     """
-    m = F.col("map_col")
-    records = _saved(
-        mapped_records(raw_log_lines(spark, data_dir))
-        .where(F.col("user_id").isNotNull())
-        .select(
-            "user_id",
-            "hp_stat_date",
-            "log_type",
-            "source",
-            F.create_map(
-                F.lit("frameid"), F.coalesce(m["frameid"], F.lit("")), F.lit("scode_id"), F.coalesce(m["scode_id"], F.lit(""))
-            ).alias("map_col"),
+    cutoff = (dt.date.fromisoformat(last_day) - dt.timedelta(days=CHURN_HORIZON_DAYS)).isoformat()
+    since = F.col("hp_stat_date").between(cutoff, last_day) & (F.col("hp_stat_date") != cutoff) & (F.col("log_type") == 1)
+    back = records.where(since).select("user_id").distinct().withColumn("back", F.lit(True))
+    label = F.when(F.col("back").isNull(), 1.0).otherwise(0.0)
+    train = _saved(churn_examples(records, cutoff).join(back, "user_id", "left").withColumn("label", label))
+    now = churn_examples(records, last_day)
+    users, left = train.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if left in (0, users):
+        scored, p = now, F.lit((left + 1) / (users + 2))
+    else:
+        pipe = Pipeline(
+            stages=[
+                _assembled(CHURN_FEATURES),
+                StandardScaler(inputCol="__raw_features", outputCol="__features", withMean=True, withStd=True),
+                LogisticRegression(featuresCol="__features", labelCol="label", maxIter=50, regParam=0.01),
+            ]
         )
-    )
+        scored, p = pipe.fit(train).transform(now), vector_to_array("probability")[1]
+    return scored.select("user_id", "last_day", p.alias("churn_probability"), (p >= 0.5).alias("predicted_churn"))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that an active user does not open the app within the next seven days."""
+    m = F.col("map_col")
+    pages = F.create_map(*[x for key in ("frameid", "scode_id") for x in (F.lit(key), F.coalesce(m[key], F.lit("")))])
+    records = mapped_records(raw_log_lines(spark, data_dir)).where(F.col("user_id").isNotNull())
+    records = _saved(records.select("user_id", "hp_stat_date", "log_type", "source", pages.alias("map_col")))
     last_day = records.agg(F.max("hp_stat_date")).first()[0]
-    cutoff = F.date_sub(F.lit(last_day).cast("date"), CHURN_HORIZON_DAYS).cast("string")
-    before = records.where(F.col("hp_stat_date") <= cutoff)
-    after = (
-        records.where((F.col("hp_stat_date") > cutoff))
-        .select("user_id")
-        .distinct()
-        .withColumn("__returned", F.lit(1))
-    )
-    train = _log_features(user_features(before)).join(after, "user_id", "left").withColumn(
-        "label", F.when(F.col("__returned").isNull(), 1.0).otherwise(0.0)
-    )
-    pipe = Pipeline(
-        stages=[
-            _assembled(FEATURES),
-            StandardScaler(inputCol="__raw_features", outputCol="__features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="__features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
-    )
-    now = _saved(_log_features(user_features(records)))
-    if train.select("label").distinct().count() < 2:
-        return now.select("user_id", "last_day", F.lit(None).cast("double").alias("churn_probability"), F.lit(None).cast("boolean").alias("predicted_churn"))
-    model = pipe.fit(train)
-    scored = model.transform(now)
-    p = vector_to_array("probability")[1]
-    return scored.select(
-        "user_id", "last_day", p.alias("churn_probability"), (p >= 0.5).alias("predicted_churn")
-    )
+    return churn_scores(records, last_day or "1970-01-01")
 
 
 def bot_account_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
