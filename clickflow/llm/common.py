@@ -29,6 +29,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def as_records(docs: DataFrame) -> DataFrame:
+    """Each row as one value, ``record``, so that no column of ``docs`` clashes with those joined to it."""
+    return docs.select(F.struct("*").alias("record"))
+
+
 def uniform(*parts: Column) -> Column:
     """A repeatable number in [0, 1) drawn from the hash of the parts."""
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 52)) / F.lit(float(1 << 52))

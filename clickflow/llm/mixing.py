@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import WORD, bound, saved, uniform
+from clickflow.llm.common import WORD, as_records, bound, saved, uniform
 
 #: Mean number of documents that one group rounds; a group becomes one row.
 GROUP_ROWS = 256
@@ -176,13 +176,9 @@ def repeated_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
         F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("text_hash").alias("mix_hash"), "copies"
     )
     same = (
-        docs["doc_id"].eqNullSafe(F.col("mix_id"))
-        & docs["source"].eqNullSafe(F.col("mix_source"))
-        & (F.xxhash64(docs["text"]) == F.col("mix_hash"))
-    )
-    columns = docs.columns
-    return (
-        docs.join(chosen, same)
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(*[f"`{c}`" for c in columns])
+        F.col("record.doc_id").eqNullSafe(F.col("mix_id"))
+        & F.col("record.source").eqNullSafe(F.col("mix_source"))
+        & (F.xxhash64("record.text") == F.col("mix_hash"))
     )
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return as_records(docs).join(chosen, same).select("record", copies).select("record.*")

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import saved
+from clickflow.llm.common import as_records, saved
 from clickflow.llm.word_windows import Distinct, answered, bits_of, in_buckets, mixed, words_of
 from clickflow.operators.graph import connected_components
 
@@ -198,4 +198,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with the document of the smallest id of each component, once per id and text."""
     groups = near_duplicates(docs.select("doc_id", "text"))
     firsts = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+    kept = as_records(docs).join(firsts, F.col("record.doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    once = kept.groupBy("record.doc_id", F.xxhash64("record.text")).agg(F.first("record").alias("record"))
+    return once.select("record.*")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import SPACE, WORD, bound, saved, text_or_empty
+from clickflow.llm.common import SPACE, WORD, as_records, bound, saved, text_or_empty
 
 #: What each rule measures, from the columns of ``measures``; larger is worse.
 RULES = {
@@ -170,5 +170,5 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: floa
 def keep_good(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their verdict keeps."""
     kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_text")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_text"))
-    return docs.join(kept, same, "left_semi")
+    same = F.col("record.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("record.text") == F.col("kept_text"))
+    return as_records(docs).join(kept, same, "left_semi").select("record.*")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickflow.llm import html_text, line_dedup, mixing, ngram_join, packing, quality, secrets, sharding, span_dedup, vector_search
@@ -84,8 +85,6 @@ def test_repeated_words_and_verdicts(spark, docs, empty):
 def test_binomial_tail_is_exact(spark):
     from math import comb, log
 
-    from pyspark.sql import functions as F
-
     got = spark.range(1).select(quality.binomial_tail(F.lit(3), F.lit(200), 0.05)).first()[0]
     assert got == pytest.approx(log(sum(comb(200, k) * 0.05**k * 0.95 ** (200 - k) for k in range(4))))
 
@@ -192,7 +191,15 @@ def test_article_text(spark):
 
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    clashing = ["copies", "n_lines", "record", "others", "text_hash", "kept_id", "first_id", "mix_id", "of_id", "line_gone", "size", "a.b"]
+    wide = docs.select("*", *[F.concat(F.lit(c), F.col("doc_id")).alias(c) for c in clashing])
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        left = stage(spark, docs, str(tmp_path))
-        assert left.columns == docs.columns, name
-        assert left.count() > 0
+        left = stage(spark, wide, str(tmp_path))
+        assert left.columns == wide.columns, name
+        rows = left.collect()
+        assert rows and all(r[c] == (None if r.doc_id is None else f"{c}{r.doc_id}") for r in rows for c in clashing), name
+
+
+def test_one_document_of_each_group_stays(docs):
+    left = [r.doc_id for r in ngram_join.one_of_each(docs).collect()]
+    assert len(left) == len(set(left)) and 0 in left and not {1, 2, None} & set(left)
