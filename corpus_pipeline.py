@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import saved
+from clickflow.llm.common import WORD, saved
 from clickflow.llm.line_dedup import drop_repeated_lines
 from clickflow.llm.mixing import mix_sources, repeated_documents
 from clickflow.llm.ngram_join import one_of_each
@@ -27,8 +27,12 @@ def drop_bad(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without lines of earlier ones; a document that had nothing else goes."""
-    cut = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c not in ("doc_id", "text")])
+    cut = drop_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)).select(
+        *[new[c] if c in new else F.col("others")[c].alias(c) for c in docs.columns]
+    )
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
