@@ -48,6 +48,15 @@ LAYOUT_ROUTES = {"client": "phone_client", "web": "client_web", "visit": "visit"
 _PARSERS = {"int": strict_int, "bigint": strict_long}
 
 
+def bad_number(entries: Column, layout: str) -> Column:
+    """Whether a number column of the layout has an entry that is no such number."""
+    bad = F.lit(False)
+    for name, typ in LAYOUTS[layout]:
+        if typ in _PARSERS:
+            bad = bad | (entries[name].isNotNull() & _PARSERS[typ](entries[name]).isNull())
+    return bad
+
+
 def typed_projection(records: DataFrame, layout: str, keep=("hp_stat_date",)) -> DataFrame:
     """Typed rows of ``records`` with a ``reason`` column ('bad_number' or null).
 
@@ -57,16 +66,15 @@ def typed_projection(records: DataFrame, layout: str, keep=("hp_stat_date",)) ->
     cols = LAYOUTS[layout]
     df = filled_cut_value_map(records, "line", "__m")
     m = F.col("__m")
-    out, bad = [], F.lit(False)
+    out = []
     for name, typ in cols:
         v = m[name]
         if typ == "string":
             c = F.when(v.isNotNull(), F.col("ip")) if (layout == "visit" and name == "ip") else v
         else:
             c = _PARSERS[typ](v)
-            bad = bad | (v.isNotNull() & c.isNull())
         out.append(c.alias(name))
-    return df.select(*out, *keep, F.when(bad, F.lit("bad_number")).alias("reason"))
+    return df.select(*out, *keep, F.when(bad_number(m, layout), F.lit("bad_number")).alias("reason"))
 
 
 def legacy_cut_map(records: DataFrame) -> DataFrame:

@@ -168,3 +168,5 @@ def test_version_history_updates(spark, tmp_path):
         history.update(visits(seen), batch=visits(batch))
         assert sorted(map(str, history.periods().collect())) == sorted(map(str, version_history_of(visits(seen)).collect()))
     assert history.update(visits(seen), batch=visits(late)).count() == 0
+    more = [(5, 10, "5.3")]  # after an update without changes
+    assert history.update(visits(seen + more), batch=visits(more)).count() == 1
