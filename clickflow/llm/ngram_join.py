@@ -69,13 +69,14 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             value = mixed(value) + word
         return mixed(value)[0]
 
+    # The rows of a bucket may come in another order for the answers, so the order of its hashes can't depend on theirs.
     def distinct(table: pa.Table) -> tuple[Distinct, np.ndarray]:
         hashes, owner = sets(table)
-        return Distinct.of(hashes, owner, buckets), np.arange(len(table))
+        return Distinct.of(hashes, np.zeros_like(owner), buckets), np.arange(len(table))
 
     def candidates(table: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, owner = sets(table)
-        found = Distinct.of(hashes, owner, buckets)
+        found = Distinct.of(hashes, np.zeros_like(owner), buckets)
         elsewhere = bits_of(answers, found, buckets)
         unique, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         shared = (elsewhere[np.argsort(found.hashes)] | (counts > 1))[inverse]

@@ -37,7 +37,8 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW) -> DataFrame:
         words = words_of(table["text"].combine_chunks())
         hashes, at = words.windows(k)
         docs = np.searchsorted(words.first, at, side="right") - 1
-        return table, ids, words, hashes, at, docs, Distinct.of(hashes, docs, buckets)
+        # rows of equal ids may come in another order for the answers, so they count as one document here
+        return table, ids, words, hashes, at, docs, Distinct.of(hashes, np.searchsorted(ids, ids[docs]), buckets)
 
     def distinct(table: pa.Table) -> tuple[Distinct, np.ndarray]:
         _, ids, *_, found = edges(table)
