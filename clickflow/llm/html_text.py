@@ -1,17 +1,18 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
 A page is a stream of text fields, each with the path of block elements that
-hold it.  A wrapper describes all pages of a host as one such stream without
-alternatives: aligning two streams turns a field that comes again into a
-repeated one, a field that only one side has into an optional one, and a text
-that differs into a slot.  Pages are aligned one after another within a task,
-and the tasks' wrappers are aligned in two rounds, so a host of any size costs
-one small wrapper per task.  Where most of a host's slot text lies is the root
-of its articles; the text of a page is what lies below that root, without
-menus, notices and the like.
+hold it.  A wrapper describes all pages of a host by these fields: aligning
+two wrappers turns a field whose text differs into a slot, and one that not
+all pages have into an optional one; a field whose text stays is constant.
+Pages are aligned one after another within a task, and the tasks' wrappers are
+aligned in two rounds, so a host of any size costs one small wrapper per task.
+Constant fields of nearly all pages belong to the host and are left out.  Where
+most of the remaining text lies is the root of the articles; the text of a page
+is what lies below that root, without menus, notices and the like.
 
 Defined results: a null or empty page has an empty text; a page whose host
-has no usable root, or that lacks it, is judged by a wrapper of its own;
+has no usable root, or that lacks it, is judged by a wrapper of its own; a
+host whose pages hardly differ has copies of one article, not constant fields;
 unclosed and stray tags are tolerated; equal rows give equal texts.
 """
 
@@ -20,7 +21,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,8 +48,15 @@ ASIDE_NAMES = frozenset(
 ARTICLE = ("article", "main")
 HEADINGS = tuple(f"h{n}" for n in range(1, 7))
 
-#: path, repeated, optional, the constant text or None for a slot, characters seen
-Field = list
+#: A constant field on this share of a host's pages is not part of an article.
+EVERYWHERE = 0.9
+#: Pages that differ in less than this share of their text are copies of one.
+COPIES = 0.05
+
+#: By path: the pages that have the field, its characters on them, and the hash of its text or None for a slot.
+Wrapper = dict[str, list]
+#: The key that counts all pages with text.
+PAGES = "*"
 
 
 def label(tag: str, attributes: str) -> str:
@@ -91,54 +100,70 @@ def fields(page: str) -> Iterator[tuple[str, str]]:
         yield path, block
 
 
-def align(wrapper: list[Field], stream: Iterable[Field], first: bool = False) -> list[Field]:
-    """The wrapper that describes both ``wrapper`` and ``stream``."""
-    known = {f[0]: f for f in wrapper}
-    met, at, out = set(), 0, list(wrapper)
-    for path, repeated, optional, constant, chars in stream:
-        if path in known:
-            field = known[path]
-            field[1] |= repeated or path in met
-            field[2] |= optional
-            field[3] = field[3] if field[3] == constant else None
-            field[4] += chars
-        else:
-            known[path] = field = [path, repeated, optional or not first, constant, chars]
-            out.insert(at, field)
-        if path not in met:
-            met.add(path)
-            at = next(i for i, f in enumerate(out) if f is field) + 1
-    for field in wrapper:
-        field[2] |= field[0] not in met
-    return out
-
-
-def article_root(wrapper: list[Field]) -> str:
-    """The path below which the articles lie; empty if no field qualifies."""
-    open_fields = [(f[0].split("/"), f[4]) for f in wrapper if "-" not in {p[:1] for p in f[0].split("/")}]
+def page_wrapper(blocks: Iterable[tuple[str, str]]) -> Wrapper:
+    """The wrapper of a single page; blocks of the same path are one field."""
+    texts: dict[str, list[str]] = {}
+    for path, text in blocks:
+        texts.setdefault(path, []).append(text)
+    wrapper = {p: [1, sum(map(len, t)), blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=8).hexdigest()] for p, t in texts.items()}
+    return wrapper | {PAGES: [1, 0, None]} if wrapper else {}
+
+
+def align(wrapper: Wrapper, other: Wrapper) -> Wrapper:
+    """``wrapper``, made to describe the pages of ``other`` too."""
+    for path, (pages, chars, constant) in other.items():
+        field = wrapper.setdefault(path, [0, 0, constant])
+        field[0] += pages
+        field[1] += chars
+        if field[2] != constant:
+            field[2] = None
+    return wrapper
+
+
+def open_fields(wrapper: Wrapper) -> Wrapper:
+    """The fields that no element without article text holds."""
+    return {path: field for path, field in wrapper.items() if path != PAGES and "-" not in {p[:1] for p in path.split("/")}}
+
+
+def constant_fields(wrapper: Wrapper) -> list[str]:
+    """Paths of the open fields that say the same on nearly all pages."""
+    found = open_fields(wrapper)
+    slots = sum(chars for pages, chars, constant in found.values() if constant is None or pages == 1)
+    if slots < COPIES * sum(chars for _, chars, _ in found.values()):
+        return []
+    least = max(2, EVERYWHERE * wrapper.get(PAGES, [0])[0])
+    return sorted(path for path, (pages, _, constant) in found.items() if constant is not None and pages >= least)
+
+
+def article_root(wrapper: Wrapper, constant: Collection[str] = ()) -> str:
+    """The path below which the articles lie; empty if no field qualifies.
+
+    A text that several pages repeat counts once.
+    """
+    texts = [(p.split("/"), f[1] if f[2] is None else f[1] / f[0]) for p, f in open_fields(wrapper).items() if p not in constant]
     for name in ARTICLE:
-        rooted = [p[: [x.split(".")[0] for x in p].index(name) + 1] for p, _ in open_fields if name in (x.split(".")[0] for x in p)]
+        rooted = [p[: [x.split(".")[0] for x in p].index(name) + 1] for p, _ in texts if name in (x.split(".")[0] for x in p)]
         if rooted:
             return "/".join(min(rooted, key=len))
     root: list[str] = []
     while True:
-        below: dict[str, int] = {}
-        for path, chars in open_fields:
+        below: dict[str, float] = {}
+        for path, chars in texts:
             if path[: len(root)] == root and len(path) > len(root) + 1:  # the last part is the text's own block
                 below[path[len(root)]] = below.get(path[len(root)], 0) + chars
-        total = sum(chars for path, chars in open_fields if path[: len(root)] == root)
+        total = sum(chars for path, chars in texts if path[: len(root)] == root)
         best = max(below, key=lambda k: (below[k], k), default=None)
         if best is None or below[best] < 0.6 * total:
             return "/".join(root)
         root.append(best)
 
 
-def main_text(page: str | None, root: str | None) -> str:
-    """The blocks below ``root``, joined by spaces."""
-    blocks = list(fields(page or ""))
+def main_text(page: str | None, root: str | None, constant: Collection[str] = ()) -> str:
+    """The blocks below ``root`` but for the ``constant`` fields, joined by spaces."""
+    blocks = [(path, text) for path, text in fields(page or "") if path not in constant]
     inside = lambda path: f"{path}/".startswith(f"{root}/")
     if not root or not any(inside(path) for path, _ in blocks):
-        root = article_root(align([], ([p, False, False, None, len(t)] for p, t in blocks), first=True))
+        root = article_root(page_wrapper(blocks))
     kept = []
     for path, text in blocks:
         below = path[len(root) :].split("/")
@@ -150,29 +175,33 @@ def main_text(page: str | None, root: str | None) -> str:
 
 
 def host_roots(pages: DataFrame) -> DataFrame:
-    """``host, root`` for ``host, html``."""
+    """``host, root, constant`` for ``host, html``."""
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wrappers: dict[str, list[Field]] = {}
+            wrappers: dict[str, Wrapper] = {}
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                stream = [[path, False, False, text[:80], len(text)] for path, text in fields(page or "")]
-                wrappers[host] = align(wrappers.get(host, []), stream, first=host not in wrappers)
+                align(wrappers.setdefault(host, {}), page_wrapper(fields(page or "")))
             yield pd.DataFrame({"host": wrappers.keys(), "wrapper": map(json.dumps, wrappers.values())})
 
+    def merged(group: pd.DataFrame) -> Wrapper:
+        wrapper: Wrapper = {}
+        for other in map(json.loads, group["wrapper"]):
+            align(wrapper, other)
+        return wrapper
+
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        first, *rest = map(json.loads, sorted(group["wrapper"]))
-        for other in rest:
-            first = align(first, other)
-        return pd.DataFrame({"host": group["host"][:1], "wrapper": [json.dumps(first)]})
+        return pd.DataFrame({"host": group["host"][:1], "wrapper": [json.dumps(merged(group))]})
 
     def root(group: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(group)
-        return pd.DataFrame({"host": merged["host"], "root": [article_root(json.loads(w)) for w in merged["wrapper"]]})
+        wrapper = merged(group)
+        constant = constant_fields(wrapper)
+        return pd.DataFrame({"host": group["host"][:1], "root": [article_root(wrapper, constant)], "constant": [constant]})
 
     partial = pages.mapInPandas(infer, "host string, wrapper string")
     salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64))).groupBy("host", "salt")
-    return salted.applyInPandas(merge, "host string, wrapper string").groupBy("host").applyInPandas(root, "host string, root string")
+    merged_once = salted.applyInPandas(merge, "host string, wrapper string")
+    return merged_once.groupBy("host").applyInPandas(root, "host string, root string, constant array<string>")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -185,9 +214,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(page, root) for page, root in zip(batch["html"], batch["root"], strict=True)]
+            rows = zip(batch["html"], batch["root"], batch["constant"], strict=True)
+            texts = [main_text(page, root, set(constant)) for page, root, constant in rows]
             yield batch[["page_id", "url"]].astype({"page_id": "Int64"}).assign(text=texts)
 
     # Spark knows the size of the written roots, and sends them to the pages while they are small
     rooted = pages.join(spark.read.parquet(path), "host", "left")
-    return rooted.select("page_id", "url", "html", "root").mapInPandas(extract, "page_id long, url string, text string")
+    return rooted.select("page_id", "url", "html", "root", "constant").mapInPandas(extract, "page_id long, url string, text string")

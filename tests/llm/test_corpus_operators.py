@@ -189,6 +189,21 @@ def test_article_text(spark):
     assert got == {1: text, 2: text, 3: "", 4: "plain", 5: text}
 
 
+def texts_of(spark, pages):
+    rows = [(k, "http://host/", page) for k, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in html_text.page_texts(table).orderBy("page_id").collect()]
+
+
+def test_texts_that_all_pages_repeat_are_no_article(spark):
+    terms, story = "".join(f"<p>{' '.join(prose(k, 60))}</p>" for k in range(3)), [" ".join(prose(k, 40)) for k in range(20, 26)]
+    beside = "<body><div class='terms'>{0}</div><div class='story'><p>{1}</p><div class='hint'><p>Read on in the app</p></div></div>"
+    assert texts_of(spark, [beside.format(terms, s) for s in story]) == story
+    same_start = "x" * 100
+    assert texts_of(spark, [f"<body><div class='story'><p>{same_start} {s}</p></div>" for s in story]) == [f"{same_start} {s}" for s in story]
+    assert texts_of(spark, [f"<body><div><p>{story[0]}</p></div>"] * 3) == story[:1] * 3
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     clashing = ["copies", "n_lines", "record", "others", "text_hash", "kept_id", "first_id", "mix_id", "of_id", "line_gone", "size", "a.b"]
