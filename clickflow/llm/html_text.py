@@ -38,18 +38,27 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
-#: Elements, and words in class, id or role, that hold no article text.
+#: Elements, and whole names in class, id or role, that hold no article text.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal "
     "newsletter subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead "
-    "comment comments replies respond disqus share sharing social related recommended pagination pager toolbar".split()
+    "comment comments replies respond disqus share sharing social related recommended pagination pager toolbar "
+    "ad-slot ad-banner ad-container cookie-banner cookie-notice site-header site-footer page-footer main-nav site-nav nav-menu "
+    "main-menu comment-list comments-area comments-section post-comments share-buttons social-share social-links related-posts "
+    "related-articles related-links recommended-posts newsletter-signup sidebar-left sidebar-right left-sidebar right-sidebar".split()
 )
+#: Labels of elements that are no part of an article, however much text they hold.
+NEVER = frozenset("-head -nav -footer -menu -select".split())
+#: Names of elements that may well outweigh a short article beside them.
+READERS = frozenset("comment comments replies respond disqus comment-list comments-area comments-section post-comments".split())
 ARTICLE = ("article", "main")
 HEADINGS = tuple(f"h{n}" for n in range(1, 7))
 
 #: A constant field on this share of a host's pages is not part of an article.
 EVERYWHERE = 0.9
+#: An element with this share of the characters holds most of a text.
+MOST = 0.6
 #: Pages that differ in less than this share of their text are copies of one.
 COPIES = 0.05
 
@@ -62,9 +71,8 @@ PAGES = "*"
 def label(tag: str, attributes: str) -> str:
     """``tag``, ``tag.name``, or ``-tag`` for an element without article text."""
     names = [n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()] if attributes else []
-    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    if tag in ASIDE_TAGS or tag not in ("html", "body", "main") and words & ASIDE_NAMES:
-        return f"-{tag}"
+    if tag in ASIDE_TAGS or tag not in ("html", "body", "main") and not ASIDE_NAMES.isdisjoint(names):
+        return f"-{tag}" if READERS.isdisjoint(names) else "-comments"
     if "main" in names:
         return "main"
     return ".".join([tag, *names[:1]])
@@ -120,14 +128,43 @@ def align(wrapper: Wrapper, other: Wrapper) -> Wrapper:
     return wrapper
 
 
-def open_fields(wrapper: Wrapper) -> Wrapper:
+def weight(field: list) -> float:
+    """The characters of a field; a text that several pages repeat counts once."""
+    return field[1] if field[2] is None else field[1] / field[0]
+
+
+def around_articles(wrapper: Wrapper) -> list[str]:
+    """Paths of the elements that look like asides but hold most of the text in blocks of their own.
+
+    Menus and footers don't count as text here, and readers' comments, which may
+    outweigh an article, only where there is nothing else.
+    """
+    texts = [(path.split("/"), weight(field)) for path, field in wrapper.items() if path != PAGES]
+    texts = [(parts, chars) for parts, chars in texts if NEVER.isdisjoint(parts)]
+    texts = [(parts, chars) for parts, chars in texts if "-comments" not in parts] or texts
+    held: dict[str, float] = {}
+    for parts, chars in texts:
+        for n, part in enumerate(parts[:-1], 1):
+            if part[:1] == "-":
+                held["/".join(parts[:n])] = held.get("/".join(parts[:n]), 0) + chars
+    total = sum(chars for _, chars in texts)
+    return sorted(path for path, chars in held.items() if chars >= MOST * total)
+
+
+def asides(path: str, around: Collection[str]) -> list[str]:
+    """The elements of a path that hold no article text, but for those in ``around``."""
+    parts = path.split("/")
+    return [part for n, part in enumerate(parts, 1) if part[:1] == "-" and "/".join(parts[:n]) not in around]
+
+
+def open_fields(wrapper: Wrapper, around: Collection[str]) -> Wrapper:
     """The fields that no element without article text holds."""
-    return {path: field for path, field in wrapper.items() if path != PAGES and "-" not in {p[:1] for p in path.split("/")}}
+    return {path: field for path, field in wrapper.items() if path != PAGES and not asides(path, around)}
 
 
-def constant_fields(wrapper: Wrapper) -> list[str]:
+def constant_fields(wrapper: Wrapper, around: Collection[str]) -> list[str]:
     """Paths of the open fields that say the same on nearly all pages."""
-    found = open_fields(wrapper)
+    found = open_fields(wrapper, around)
     slots = sum(chars for pages, chars, constant in found.values() if constant is None or pages == 1)
     if slots < COPIES * sum(chars for _, chars, _ in found.values()):
         return []
@@ -135,12 +172,9 @@ def constant_fields(wrapper: Wrapper) -> list[str]:
     return sorted(path for path, (pages, _, constant) in found.items() if constant is not None and pages >= least)
 
 
-def article_root(wrapper: Wrapper, constant: Collection[str] = ()) -> str:
-    """The path below which the articles lie; empty if no field qualifies.
-
-    A text that several pages repeat counts once.
-    """
-    texts = [(p.split("/"), f[1] if f[2] is None else f[1] / f[0]) for p, f in open_fields(wrapper).items() if p not in constant]
+def article_root(wrapper: Wrapper, around: Collection[str], constant: Collection[str] = ()) -> str:
+    """The path below which the articles lie; empty if no field qualifies."""
+    texts = [(p.split("/"), weight(f)) for p, f in open_fields(wrapper, around).items() if p not in constant]
     for name in ARTICLE:
         rooted = [p[: [x.split(".")[0] for x in p].index(name) + 1] for p, _ in texts if name in (x.split(".")[0] for x in p)]
         if rooted:
@@ -153,29 +187,37 @@ def article_root(wrapper: Wrapper, constant: Collection[str] = ()) -> str:
                 below[path[len(root)]] = below.get(path[len(root)], 0) + chars
         total = sum(chars for path, chars in texts if path[: len(root)] == root)
         best = max(below, key=lambda k: (below[k], k), default=None)
-        if best is None or below[best] < 0.6 * total:
+        if best is None or below[best] < MOST * total:
             return "/".join(root)
         root.append(best)
 
 
-def main_text(page: str | None, root: str | None, constant: Collection[str] = ()) -> str:
-    """The blocks below ``root`` but for the ``constant`` fields, joined by spaces."""
+def main_text(page: str | None, root: str | None, around: Collection[str] = (), constant: Collection[str] = ()) -> str:
+    """The blocks below ``root`` but for asides and the ``constant`` fields, joined by spaces."""
     blocks = [(path, text) for path, text in fields(page or "") if path not in constant]
-    inside = lambda path: f"{path}/".startswith(f"{root}/")
-    if not root or not any(inside(path) for path, _ in blocks):
-        root = article_root(page_wrapper(blocks))
-    kept = []
-    for path, text in blocks:
-        below = path[len(root) :].split("/")
-        asides = [p for p in below if p[:1] == "-"]
-        titled = asides == ["-header"] and below[-1].split(".")[0] in HEADINGS
-        if (not root or inside(path)) and "-head" not in path.split("/") and (not asides or titled):
-            kept.append(text)
+
+    def below(root: str, around: Collection[str]) -> list[str]:
+        kept = []
+        for path, text in blocks:
+            if root and not f"{path}/".startswith(f"{root}/"):
+                continue
+            outside = asides(path, around)
+            inner = asides(path[len(root) :], ()) if outside else []
+            titled = outside == inner == ["-header"] and path.split("/")[-1].split(".")[0] in HEADINGS
+            if not outside or titled:
+                kept.append(text)
+        return kept
+
+    kept = below(root, around) if root else []
+    if not kept:
+        wrapper = page_wrapper(blocks)
+        around = around_articles(wrapper)
+        kept = below(article_root(wrapper, around), around)
     return " ".join(kept)
 
 
 def host_roots(pages: DataFrame) -> DataFrame:
-    """``host, root, constant`` for ``host, html``."""
+    """``host, root, around, constant`` for ``host, html``."""
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,13 +237,15 @@ def host_roots(pages: DataFrame) -> DataFrame:
 
     def root(group: pd.DataFrame) -> pd.DataFrame:
         wrapper = merged(group)
-        constant = constant_fields(wrapper)
-        return pd.DataFrame({"host": group["host"][:1], "root": [article_root(wrapper, constant)], "constant": [constant]})
+        around = around_articles(wrapper)
+        constant = constant_fields(wrapper, around)
+        found = {"root": [article_root(wrapper, around, constant)], "around": [around], "constant": [constant]}
+        return pd.DataFrame({"host": group["host"][:1], **found})
 
     partial = pages.mapInPandas(infer, "host string, wrapper string")
     salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64))).groupBy("host", "salt")
     merged_once = salted.applyInPandas(merge, "host string, wrapper string")
-    return merged_once.groupBy("host").applyInPandas(root, "host string, root string, constant array<string>")
+    return merged_once.groupBy("host").applyInPandas(root, "host string, root string, around array<string>, constant array<string>")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -214,10 +258,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(batch["html"], batch["root"], batch["constant"], strict=True)
-            texts = [main_text(page, root, set(constant)) for page, root, constant in rows]
+            rows = zip(batch["html"], batch["root"], batch["around"], batch["constant"], strict=True)
+            texts = [main_text(page, root, set(around), set(constant)) for page, root, around, constant in rows]
             yield batch[["page_id", "url"]].astype({"page_id": "Int64"}).assign(text=texts)
 
     # Spark knows the size of the written roots, and sends them to the pages while they are small
     rooted = pages.join(spark.read.parquet(path), "host", "left")
-    return rooted.select("page_id", "url", "html", "root", "constant").mapInPandas(extract, "page_id long, url string, text string")
+    return rooted.select("page_id", "url", "html", "root", "around", "constant").mapInPandas(extract, "page_id long, url string, text string")

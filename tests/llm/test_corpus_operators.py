@@ -204,6 +204,17 @@ def test_texts_that_all_pages_repeat_are_no_article(spark):
     assert texts_of(spark, [f"<body><div><p>{story[0]}</p></div>"] * 3) == story[:1] * 3
 
 
+def test_elements_around_an_article_are_kept(spark):
+    story = " ".join(prose(30, 60))
+    inner = f"<h1 class='page-header'>Title</h1><p>{story}</p>"
+    around = ["<div class='layout has-sidebar'>{}</div>", "<article class='post has-comments'>{}</article>", "<form>{}</form>", "<div class='widget'><div>{}</div></div>"]
+    for outer in around:
+        page = f"<body><nav><a>menu</a></nav>{outer.format(inner)}<div class='comments'><p>{story} {story}</p></div>"
+        assert html_text.main_text(page, None) == f"Title {story}", outer
+    pages = [f"<body><form><nav>menu</nav><div class='story'><p>{s}</p></div></form>" for s in ("one two", "three four", "five six")]
+    assert texts_of(spark, pages) == ["one two", "three four", "five six"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     clashing = ["copies", "n_lines", "record", "others", "text_hash", "kept_id", "first_id", "mix_id", "of_id", "line_gone", "size", "a.b"]
