@@ -1,13 +1,16 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
-Labelled documents are the holdout.  For each stratum (a language), rule and
-candidate cutoff, the good documents at or above the cutoff are counted, and
-an exact binomial test decides whether the true share of good documents that
-the cutoff rejects is below the allowed risk.  The error level of the tests
-is divided by their number, so all cutoffs chosen hold together.  Among the
-proven cutoffs of a rule, the one that catches the most bad documents net of
-the good ones it costs is used; without a proven cutoff that gains anything,
-the rule rejects nothing in that stratum.
+One half of the labelled documents orders the cutoffs of a stratum (a
+language), those that cost the fewest good documents first; cutoffs that catch
+no further bad documents net of the good ones they cost are left out.  Taken in
+this order, each cutoff adds to what the ones before it reject.  On the other
+half, an exact binomial test decides how far the order may be followed: whether
+the true share of good documents that all rules together reject is below the
+allowed risk.  As rejections only grow along the order, the tests of a stratum
+need no correction for their number; the error level is divided by the number
+of strata, so all cutoffs chosen hold together, and about 200 good labels are
+enough for a stratum.  Of the proven places in the order, the one that gains
+most is used; without one, the rules reject nothing in that stratum.
 
 Defined results: a null or empty text has no words and fails the base rule;
 a null stratum is a stratum of its own; labels that are null, or of unknown
@@ -16,10 +19,12 @@ documents, are not used; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import SPACE, WORD, as_records, bound, saved, text_or_empty
+from clickflow.llm.common import SPACE, WORD, as_records, bound, saved, text_or_empty, uniform
 
 #: What each rule measures, from the columns of ``measures``; larger is worse.
 RULES = {
@@ -31,6 +36,8 @@ RULES = {
 }
 #: Candidate cutoffs of a rule are k / STEPS for k from 1 to STEPS.
 STEPS = 50
+#: Bad documents that a cutoff has to catch for each good one it costs.
+PRICE = 10
 WINDOW = 3
 
 
@@ -112,36 +119,55 @@ def _scores() -> Column:
     return F.array(*values)
 
 
+def _count(quality: int) -> Column:
+    return F.count_if(F.col("quality") == quality)
+
+
+def ordered_cutoffs(marked: DataFrame) -> DataFrame:
+    """``of_stratum, path``: cutoffs worth their cost, from the one that costs the fewest good documents."""
+    bins = marked.select("stratum", "quality", F.explode("scores").alias("s")).groupBy("stratum", "s.rule", "s.step")
+    stricter = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    return (
+        bins.agg(_count(1).alias("good"), _count(0).alias("bad"))
+        .select("stratum", "rule", "step", F.sum("good").over(stricter).alias("hits"), F.sum("bad").over(stricter).alias("caught"))
+        .withColumn("gain", F.col("caught") - PRICE * F.col("hits"))
+        .withColumn("before", F.coalesce(F.max("gain").over(stricter.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .where((F.col("step") > 0) & (F.col("gain") > F.greatest("before", F.lit(0))))
+        .groupBy(F.col("stratum").alias("of_stratum"))
+        .agg(F.sort_array(F.collect_list(F.struct("hits", "caught", "rule", F.col("step").alias("cutoff")))).alias("path"))
+    )
+
+
 def proven_cutoffs(measured: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
     """``stratum, rule, cutoff`` (a step) for the rules that pass the tests."""
-    marked = (
-        measured.join(labels.where("quality is not null").select("doc_id", "quality").distinct(), "doc_id")
-        .select("stratum", "quality", F.explode(_scores()).alias("s"))
-        .groupBy("stratum", "s.rule", "s.step")
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
-    )
-    whole = Window.partitionBy("stratum", "rule")
-    steps = F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("cutoff")
-    cells = (
-        marked.groupBy("stratum", "rule")
-        .agg(F.sum("good").alias("trials"), F.collect_list(F.struct("step", "good", "bad")).alias("bins"))
-        .select("stratum", "rule", "trials", "bins", steps)
+    known = labels.where("quality is not null").select("doc_id", "quality").distinct()
+    tested = uniform(F.lit("tested"), F.col("doc_id")) < 0.5
+    marked = saved(measured.join(known, "doc_id").select("stratum", "quality", tested.alias("tested"), _scores().alias("scores")))
+    paths = saved(ordered_cutoffs(marked.where("not tested")))
+    strata = max(1, paths.count())
+    rejects = F.transform("path", lambda p: F.exists("scores", lambda s: (s.rule == p.rule) & (s.step >= p.cutoff)))
+    bins = (
+        marked.join(paths, F.col("stratum").eqNullSafe(F.col("of_stratum")))
+        .groupBy("stratum", "path", F.array_position(rejects, True).alias("place"))
+        .agg(*[F.count_if(F.col("tested") & (F.col("quality") == 1)).alias("held_out"), _count(1).alias("good"), _count(0).alias("bad")])
+        .groupBy("stratum", "path")
+        .agg(F.sum("held_out").alias("trials"), F.collect_list(F.struct("place", "held_out", "good", "bad")).alias("bins"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.size("path"))).alias("until"))
     )
 
-    def above(which: str) -> Column:
-        return F.aggregate("bins", F.lit(0).cast("long"), lambda n, b: n + F.when(b.step >= F.col("cutoff"), b[which]).otherwise(0))
+    def rejected(which: str) -> Column:
+        within = lambda b: (b.place > 0) & (b.place <= F.col("until"))
+        return F.aggregate("bins", F.lit(0).cast("long"), lambda n, b: n + F.when(within(b), b[which]).otherwise(0))
 
-    tests = F.count("*").over(Window.partitionBy())
-    share = risk / len(RULES)
     return (
-        cells.select("stratum", "rule", "cutoff", "trials", above("good").alias("hits"), above("bad").alias("caught"), tests.alias("tests"))
-        .where(F.col("hits") < share * F.col("trials"))
-        .where(binomial_tail(F.col("hits"), F.col("trials"), share) <= F.log(error / F.col("tests")))
-        .withColumn("gain", F.col("caught") - 10 * F.col("hits"))
-        .where("gain > 0")
-        .withColumn("best", F.max(F.struct("gain", "cutoff")).over(whole).cutoff)
-        .where("cutoff = best")
-        .select("stratum", "rule", "cutoff")
+        bins.select("stratum", "path", "until", "trials", rejected("held_out").alias("hits"), (rejected("bad") - PRICE * rejected("good")).alias("gain"))
+        .where((F.col("gain") > 0) & (F.col("hits") < risk * F.col("trials")))
+        .where(binomial_tail(F.col("hits"), F.col("trials"), risk) <= math.log(error / strata))
+        .groupBy("stratum")
+        .agg(F.max(F.struct("gain", -F.col("until"), F.slice("path", F.lit(1), F.col("until")).alias("path"))).path.alias("path"))
+        .select("stratum", F.explode("path").alias("p"))
+        .groupBy("stratum", "p.rule")
+        .agg(F.min("p.cutoff").alias("cutoff"))
     )
 
 

@@ -82,6 +82,17 @@ def test_repeated_words_and_verdicts(spark, docs, empty):
     assert quality.judged(empty, labels).count() == 0
 
 
+def test_a_few_hundred_good_labels_suffice_for_a_cutoff(spark):
+    clean, symbols = " ".join(prose(1, 60)), " ".join(f"{w} #" for w in prose(2, 60))
+    rows = [(k, symbols if k % 4 == 0 else clean, lang) for lang, ids in (("de", range(400)), (None, range(400, 800)), ("fi", range(800, 840))) for k in ids]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k, _, _ in rows], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judged(table, labels).collect()}
+    assert kept == {k: k % 4 > 0 or k >= 800 for k, _, _ in rows}
+    mixed_up = spark.createDataFrame([(k, int(k % 8 > 0)) for k, _, _ in rows], "doc_id long, quality int")
+    assert all(r.kept for r in quality.judged(table, mixed_up).collect())
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb, log
 
