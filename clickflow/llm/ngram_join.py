@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from clickflow.llm.common import as_records, saved
 from clickflow.llm.word_windows import Distinct, answered, bits_of, in_buckets, mixed, words_of
@@ -90,7 +91,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         return pa.table(columns, names=["doc_id", "n_shingles", "set_hash", "shingles"])
 
     answers = answered(texts, buckets, distinct, by_order=False)
-    schema = "doc_id long, n_shingles long, set_hash long, shingles array<long>"
+    schema = StructType([docs.schema["doc_id"]]).add("n_shingles", LongType()).add("set_hash", LongType()).add("shingles", ArrayType(LongType()))
     return texts.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(candidates, schema)
 
 
@@ -179,7 +180,8 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_hash, component_id`` for ``doc_id, text``.
 
-    ``component_id`` is the smallest id that links lead to.
+    ``component_id`` is the smallest id that links lead to.  Ids may be of any
+    type that has an order.
     """
     found = saved(shingle_sets(docs))
     sets = found.where("shingles is not null").dropDuplicates(["set_hash"])
@@ -196,9 +198,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest id of each component, once per id and text."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    firsts = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    kept = as_records(docs).join(firsts, F.col("record.doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """``docs`` with the document of the smallest id of each component, once per id and text.
+
+    Where several texts of a component have this id, or no id, one of them stays.
+    """
+    # an id together with its text tells documents without an id apart, and puts them last
+    named = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(named.alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id.id").alias("first_id"), F.col("doc_id.text").alias("first_text")).distinct()
+    same = F.col("record.doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("record.text") == F.col("first_text"))
+    kept = as_records(docs).join(firsts, same, "left_semi")
     once = kept.groupBy("record.doc_id", F.xxhash64("record.text")).agg(F.first("record").alias("record"))
     return once.select("record.*")

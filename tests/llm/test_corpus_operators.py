@@ -240,3 +240,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
 def test_one_document_of_each_group_stays(docs):
     left = [r.doc_id for r in ngram_join.one_of_each(docs).collect()]
     assert len(left) == len(set(left)) and 0 in left and not {1, 2, None} & set(left)
+
+
+def test_near_copies_without_ids_leave_one(spark):
+    base = prose(1, 200)
+    copies = [" ".join([*base[:k], "new", *base[k:]]) for k in (50, 100, 150)]
+    other = " ".join(prose(2, 100))
+    rows = [*[(None, t) for t in [*copies, other, ""]], (7, other + " end"), (7, "one two")]
+    left = [(r.doc_id, r.text) for r in ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(left) == 4 and len({(None, t) for t in copies} & set(left)) == 1
+    assert {(None, ""), (7, other + " end"), (7, "one two")} < set(left)
