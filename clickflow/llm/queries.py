@@ -15,7 +15,9 @@ from clickflow.llm.quality import judged
 from clickflow.llm.secrets import RULES, find_secrets
 from clickflow.llm.sharding import shard_of, shuffled_shards
 from clickflow.llm.span_dedup import repeated_spans
+from clickflow.llm.token_files import read_token_files, tokenizer_json, write_token_files
 from clickflow.llm.vector_search import nearest, whole_vectors
+from clickflow.session import scratch_dir
 from clickflow.sources.tables import read_table
 
 
@@ -104,3 +106,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the files that hold them."""
+    folder = scratch_dir(spark, "token-ids")
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer_json("word_bpe_49k.json"), folder)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
