@@ -28,6 +28,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,8 @@ FILE_BYTES = 32 << 20
 #: The dictionary is trained on the first ids of this many documents, drawn by a hash.
 SAMPLE_DOCS, SAMPLE_IDS = 1000, 1000
 DICTIONARY_BYTES = 64 << 10
-#: Words whose ids a task remembers before it starts afresh.
-WORDS = 400_000
+#: Words whose ids a Python worker remembers before it starts afresh.
+WORDS = 500_000
 
 MANIFEST = "file string, first_id long, first_draw long, n_docs long, n_ids long"
 
@@ -60,20 +61,31 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        if new and len(self.known) + len(new) > WORDS:
+            self.known, new = {}, list(words)
+        if new:
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, f"<u{self.width}").tobytes()
+            ends = (np.searchsorted(np.array(found.word_ids, int), np.arange(len(new) + 1)) * self.width).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(new, ends, ends[1:], strict=False))
+
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, found, strict=True))
+        self.learn(set(words))
         return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share the words they know."""
+    return WordEncoder(tokenizer)
+
+
 def located(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path)
 
@@ -82,7 +94,7 @@ def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary for the ids of such documents, from a bounded sample of them."""
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(tokenizer)
+        encode = word_encoder(tokenizer)
         for batch in batches:
             yield pd.DataFrame({"ids": [encode(t)[: SAMPLE_IDS * 2] for t in batch["text"]]})
 
@@ -114,12 +126,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         out.write(content)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(tokenizer)
+        encode = word_encoder(tokenizer)
         # the footer names the format and the dictionary once for all frames
         how = zstandard.ZstdCompressionParameters.from_level(3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_dict_id=False)
         compressor = zstandard.ZstdCompressor(dict_data=dictionary_of(content), compression_params=how)
-        end = np.array([end_id], encode.kind).tobytes()
-        width = len(end)
+        end = end_id.to_bytes(encode.width, "little")
         first, index, at, n_ids, out = None, [], 0, 0, None
         store, root = located(folder)
         name = f"{uuid.uuid4().hex}.ids"
@@ -129,11 +140,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             for doc_id, text in zip(batch["id"], batch["text"], strict=True):
                 ids = encode(text) + end
                 at += out.write(compressor.compress(ids))
-                n_ids += len(ids) // width
+                n_ids += len(ids) // encode.width
                 index.append((doc_id, at, n_ids))
         if out is not None:
             out.write(np.array(index, "<i8").tobytes())
-            out.write(struct.pack(FOOTER, MARK, width, len(index), digest))
+            out.write(struct.pack(FOOTER, MARK, encode.width, len(index), digest))
             out.close()
             yield pd.DataFrame({"file": [name], "first_id": [first["id"]], "first_draw": [first["draw"]], "n_docs": [len(index)], "n_ids": [n_ids]})
 
