@@ -47,37 +47,39 @@ FILE_BYTES = 32 << 20
 SAMPLE_DOCS, SAMPLE_IDS = 1000, 1000
 DICTIONARY_BYTES = 64 << 10
 #: Words whose ids a Python worker remembers before it starts afresh.
-WORDS = 500_000
+WORDS = 1_500_000
 
 MANIFEST = "file string, first_id long, first_draw long, n_docs long, n_ids long"
 
 
+class KnownWords(dict):
+    """Serialized ids by word, found as the words are asked for."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= WORDS:
+            self.clear()
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Ids of texts, remembering those of each word.
+    """Serialized ids of texts, remembering those of each word.
 
     Holds for tokenizers that never join what a space separates.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if new and len(self.known) + len(new) > WORDS:
-            self.known, new = {}, list(words)
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, f"<u{self.width}").tobytes()
-            ends = (np.searchsorted(np.array(found.word_ids, int), np.arange(len(new) + 1)) * self.width).tolist()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(new, ends, ends[1:], strict=False))
+        self.known = KnownWords(tokenizer)
+        self.width = self.known.width
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        self.learn(set(words))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
