@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from clickflow.llm.common import as_records, saved
+from clickflow.llm.common import as_records, stored
 from clickflow.llm.word_windows import Distinct, answered, bits_of, in_buckets, mixed, words_of
 from clickflow.operators.graph import connected_components
 
@@ -130,17 +130,17 @@ def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` for the sets that link with another."""
     limit = PERCENT / 100
-    ranked = saved(ranked_shingles(sets))
+    ranked = stored(ranked_shingles(sets))
     order = F.col("frequency") + F.pmod("shingle", F.lit(1 << 20)) / (1 << 20)
     cuts = ranked.agg(F.percentile_approx(order, [k / FRAGMENTS for k in range(1, FRAGMENTS)])).first()[0] or []
     fragment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    fragments = saved(
+    fragments = stored(
         ranked.groupBy("node", "size", fragment.alias("fragment")).agg(F.collect_list("shingle").alias("part"))
     )
     rare = ranked.where(F.col("place") <= F.col("size") - needed(F.col("size")) + 1)
     pivots = rare.groupBy("shingle").agg(F.min(F.struct(F.col("place") / F.col("size"), "node")).node.alias("pivot"), F.count("*").alias("rows"))
     # a pair that shares rare shingles has a pivot in common
-    groups = saved(rare.join(pivots.where("rows > 1"), "shingle").select("pivot", "node", "size", "shared").distinct())
+    groups = stored(rare.join(pivots.where("rows > 1"), "shingle").select("pivot", "node", "size", "shared").distinct())
 
     def possible() -> Column:
         """Whether two documents could link if they shared all they can.
@@ -152,7 +152,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         return most >= limit * (F.col("size") + F.col("size_a") - most) - 1e-6
 
     to_pivot = groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    starred = saved(overlaps(to_pivot, fragments))
+    starred = stored(overlaps(to_pivot, fragments))
     links = starred.where(F.col("similarity") >= limit).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     first = connected_components(links, groups.select("node").distinct())
     measured = (
@@ -162,7 +162,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         .select("pivot", "node", "size", "shared", "common", "component", "pivot_component", "similarity")
         .where("similarity is not null")
     )
-    measured = saved(measured)
+    measured = stored(measured)
     apart = measured.where("component != pivot_component").select(
         "pivot", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "shared", "common", "component", "similarity")]
     )
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that links lead to.  Ids may be of any
     type that has an order.
     """
-    found = saved(shingle_sets(docs))
+    found = stored(shingle_sets(docs))
     sets = found.where("shingles is not null").dropDuplicates(["set_hash"])
     named = found.join(linked_sets(sets).withColumnRenamed("node", "set_hash"), "set_hash", "left").withColumn(
         "component", F.coalesce("component", "set_hash")
