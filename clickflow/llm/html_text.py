@@ -1,19 +1,20 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-A page is a stream of text fields, each with the path of block elements that
-hold it.  A wrapper describes all pages of a host by these fields: aligning
-two wrappers turns a field whose text differs into a slot, and one that not
-all pages have into an optional one; a field whose text stays is constant.
-Pages are aligned one after another within a task, and the tasks' wrappers are
-aligned in two rounds, so a host of any size costs one small wrapper per task.
-Constant fields of nearly all pages belong to the host and are left out.  Where
-most of the remaining text lies is the root of the articles; the text of a page
+A page is a stream of tags and texts.  A wrapper is one pattern for all pages
+of a host, and grows by aligning one page after another with it: siblings of
+the same tag and class are matched in their order; where the pages have
+different numbers of them, they become one repeated element; an element that
+some pages lack is optional; and a text that changes is a slot, one that nearly
+all pages repeat belongs to the host.  The wrappers of the tasks are aligned in
+two rounds, so a host of any size costs one small wrapper per task.
+Where most of the slots' text lies is the root of the articles; the text of a page
 is what lies below that root, without menus, notices and the like.
 
 Defined results: a null or empty page has an empty text; a page whose host
 has no usable root, or that lacks it, is judged by a wrapper of its own; a
-host whose pages hardly differ has copies of one article, not constant fields;
-unclosed and stray tags are tolerated; equal rows give equal texts.
+host whose pages hardly differ has copies of one article, not texts of the host;
+end tags may be missing where HTML lets them be; a page that was cut off within a
+script, comment or tag ends there; equal rows give equal texts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import json
 import re
 from collections.abc import Collection, Iterable, Iterator
 from hashlib import blake2b
+from heapq import nlargest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,16 +32,37 @@ from pyspark.sql import functions as F
 
 from clickflow.session import scratch_dir
 
-TOKEN = re.compile(
-    r"""<!--.*?-->|<(script|style|noscript|template|svg|textarea|iframe)\b.*?</\1\s*>"""
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<![^>]*>|([^<]+|<)""",
-    re.I | re.S,
-)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Possessive repeats keep the time linear on any input.
+VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)((?:[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{VALUE})?+)*+)[\s/]*+>", re.I)
+NAMES = re.compile(rf"(?<![^\s/\"'])(?:class|id|role)\s*+=\s*+({VALUE})", re.I)
+CLASS = re.compile(rf"(?<![^\s/\"'])class\s*+=\s*+({VALUE})", re.I)
+#: Elements whose content is no markup; it ends at their own end tag alone.
+RAW = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in "script style noscript textarea iframe title".split()}
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+IN_HEAD = frozenset("base link meta template".split())
+#: Tags that end an open drawing, whose end tag was forgotten.
+AFTER_DRAWING = frozenset("article blockquote dd div dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre section table ul".split())
+#: By tag: the open elements that it ends, and those that it does not look beyond.
+ENDS = {
+    "li": ("li", "ul ol menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "option": ("option", "select"),
+    "td": ("td th", "table tr"),
+    "th": ("td th", "table tr"),
+    "tr": ("tr", "table"),
+    "tbody": ("thead tbody", "table"),
+    "tfoot": ("thead tbody", "table"),
+}
+ENDS = {tag: (frozenset(ended.split()), frozenset(limit.split())) for tag, (ended, limit) in ENDS.items()}
+CELLS = frozenset("td th".split())
+TABLE = frozenset("table thead tbody tfoot tr td th".split())
+#: Elements nested deeper than this belong to the one that holds them.
+DEEPEST = 100
 #: Elements, and whole names in class, id or role, that hold no article text.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
+ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu svg math template object".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal "
     "newsletter subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead "
@@ -48,89 +71,275 @@ ASIDE_NAMES = frozenset(
     "main-menu comment-list comments-area comments-section post-comments share-buttons social-share social-links related-posts "
     "related-articles related-links recommended-posts newsletter-signup sidebar-left sidebar-right left-sidebar right-sidebar".split()
 )
+#: Words that mark such an element within a longer name, unless the name tells what the element has.
+ASIDE_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored comments disqus cookie newsletter".split())
+#: Words that set an inline element apart from the text around it.
+ADVERTS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
+STATES = frozenset("has with without no is hide show".split())
 #: Labels of elements that are no part of an article, however much text they hold.
-NEVER = frozenset("-head -nav -footer -menu -select".split())
+NEVER = frozenset("-head -nav -footer -menu -select -svg -math -template".split())
 #: Names of elements that may well outweigh a short article beside them.
 READERS = frozenset("comment comments replies respond disqus comment-list comments-area comments-section post-comments".split())
 ARTICLE = ("article", "main")
 HEADINGS = tuple(f"h{n}" for n in range(1, 7))
 
-#: A constant field on this share of a host's pages is not part of an article.
-EVERYWHERE = 0.9
+#: A text on this share of a host's pages is not part of an article.
+EVERYWHERE = 0.8
 #: An element with this share of the characters holds most of a text.
 MOST = 0.6
 #: Pages that differ in less than this share of their text are copies of one.
 COPIES = 0.05
+#: More siblings of one kind than this on a page are repeats of one element.
+REPEATS = 8
+#: An element of a wrapper counts this many of its most frequent texts.
+FREQUENT = 64
+#: Beyond this many elements, a wrapper forgets those that few pages have.
+LARGEST = 4000
+
+#: An element's place among those of its label, from the top down.
+Parts = tuple[tuple[str, int], ...]
+
+
+def words_of(values: list[str]) -> list[str]:
+    return [name for value in values for name in value.strip("\"'").lower().split()]
 
-#: By path: the pages that have the field, its characters on them, and the hash of its text or None for a slot.
-Wrapper = dict[str, list]
-#: The key that counts all pages with text.
-PAGES = "*"
+
+def marked(name: str, marks: Collection[str]) -> bool:
+    words = re.split("[-_]+", name)
+    return words[0] not in STATES and not marks.isdisjoint(words)
+
+
+def is_aside(name: str) -> bool:
+    return name in ASIDE_NAMES or marked(name, ASIDE_WORDS)
 
 
 def label(tag: str, attributes: str) -> str:
-    """``tag``, ``tag.name``, or ``-tag`` for an element without article text."""
-    names = [n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()] if attributes else []
-    if tag in ASIDE_TAGS or tag not in ("html", "body", "main") and not ASIDE_NAMES.isdisjoint(names):
-        return f"-{tag}" if READERS.isdisjoint(names) else "-comments"
+    """``tag``, ``tag.class``, or ``-tag`` for an element without article text.
+
+    Ids and names with digits tell pages apart, not kinds of elements.
+    """
+    names = words_of(NAMES.findall(attributes)) if attributes else []
+    if tag in ASIDE_TAGS or tag not in ("html", "body", "main") and any(map(is_aside, names)):
+        readers = any(n in READERS or "comments" in re.split("[-_]+", n) for n in names)
+        return "-comments" if readers else f"-{tag}"
     if "main" in names:
         return "main"
-    return ".".join([tag, *names[:1]])
-
-
-def fields(page: str) -> Iterator[tuple[str, str]]:
-    """The text blocks of a page in order, each with its path."""
-    stack: list[tuple[str, str]] = []
-    path, text = "", []
-    for token in TOKEN.finditer(page):
-        closing, tag, attributes, content = token.group(2, 3, 4, 5)
-        if content:
-            text.append(content)
+    kinds = [n for n in words_of(CLASS.findall(attributes)) if not re.search(r"[\d./]", n)] if names else []
+    return ".".join([tag, *kinds[:1]])
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """``(kind, tag or text, attributes)`` of a page; the kind is ``text``, ``open``, ``empty`` or ``close``."""
+    at, end = 0, len(page)
+    while at < end:
+        start = page.find("<", at)
+        if start != at:
+            yield "text", page[at : start if start >= 0 else end], ""
+        if start < 0:
+            return
+        if found := TAG.match(page, start):
+            at = found.end()
+            closing, tag, attributes = found.groups()
+            tag = tag.lower()
+            if not closing and tag in RAW:
+                after = RAW[tag].search(page, at)
+                if not after:
+                    return
+                at = after.start()
+                continue
+            yield "close" if closing else "empty" if page[at - 2] == "/" else "open", tag, attributes
+            continue
+        following = page[start + 1 : start + 3]
+        if following[:1] in ("!", "?", "/") or following[:1].isascii() and following[:1].isalpha():
+            comment = page.startswith("<!--", start)
+            after = page.find("-->", start + 2) if comment else page.find(">", start)
+            if after < 0:
+                return
+            at = after + (3 if comment else 1)
+        else:
+            yield "text", "<", ""
+            at = start + 1
+
+
+def fields(page: str) -> Iterator[tuple[Parts, str]]:
+    """The text blocks of a page in order, each with the elements that hold it."""
+    # of every open element: its tag, its parts, and how many children of each label it has
+    stack: list[tuple[str, Parts, dict[str, int]]] = [("", (), {})]
+    text: list[str] = []
+    adverts: set[str] = set()
+    deeper = 0
+
+    def close(tags: Collection[str], limit: Collection[str] = ()) -> None:
+        for n in range(len(stack) - 1, 0, -1):
+            if stack[n][0] in tags:
+                del stack[n:]
+                return
+            if stack[n][0] in limit:
+                return
+
+    for kind, tag, attributes in tokens(page):
+        if kind == "text":
+            text.append(tag)
             continue
-        tag = (tag or "").lower()
         if tag == "br":
             text.append(" ")
-        if not tag or tag in INLINE or tag in VOID and tag != "hr":
+        if tag in INLINE:
+            if kind == "open" and attributes and any(marked(n, ADVERTS) for n in words_of(NAMES.findall(attributes))):
+                adverts.add(tag)
+            elif tag not in adverts or all(open_tag != tag for open_tag, _, _ in stack):
+                continue
+        if tag in VOID and tag != "hr":
             continue
         if block := " ".join(html.unescape("".join(text)).split()):
-            yield path, block
+            yield stack[-1][1], block
         text = []
-        if closing:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        elif tag not in VOID:
-            if stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
-                stack.pop()
-            stack.append((tag, label(tag, attributes)))
-        path = "/".join(name for _, name in stack)
+        if kind == "close":
+            if deeper:
+                deeper -= 1
+            else:
+                close((tag,), () if tag in TABLE else CELLS)
+            continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            stack.pop()
+        if tag in AFTER_DRAWING:
+            close(("svg", "math"), ("foreignobject",))
+        if stack[-1][0] == "p" and tag not in INLINE:
+            stack.pop()
+        if tag in ENDS:
+            close(*ENDS[tag])
+        if tag in VOID or kind == "empty" and tag in ("svg", "math", "path", "g", "use", "rect", "circle"):
+            continue
+        if deeper or len(stack) > DEEPEST:
+            deeper += 1
+            continue
+        name, (_, parts, children) = label(tag, attributes), stack[-1]
+        place = children.get(name, 0)
+        children[name] = place + 1
+        stack.append((tag, (*parts, (name, place)), {}))
     if block := " ".join(html.unescape("".join(text)).split()):
-        yield path, block
-
-
-def page_wrapper(blocks: Iterable[tuple[str, str]]) -> Wrapper:
-    """The wrapper of a single page; blocks of the same path are one field."""
-    texts: dict[str, list[str]] = {}
-    for path, text in blocks:
-        texts.setdefault(path, []).append(text)
-    wrapper = {p: [1, sum(map(len, t)), blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=8).hexdigest()] for p, t in texts.items()}
-    return wrapper | {PAGES: [1, 0, None]} if wrapper else {}
-
-
-def align(wrapper: Wrapper, other: Wrapper) -> Wrapper:
-    """``wrapper``, made to describe the pages of ``other`` too."""
-    for path, (pages, chars, constant) in other.items():
-        field = wrapper.setdefault(path, [0, 0, constant])
-        field[0] += pages
-        field[1] += chars
-        if field[2] != constant:
-            field[2] = None
+        yield stack[-1][1], block
+
+
+def text_key(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def element(pages: int = 0) -> dict:
+    """An element of a wrapper.
+
+    ``texts`` has, by key, the pages with a text directly in it and the text's
+    length; ``below``, by label, whether the children repeat, and the children.
+    """
+    return {"pages": pages, "chars": 0, "texts": {}, "below": {}}
+
+
+def align(known: dict, other: dict, same_page: bool = False) -> dict:
+    """``known``, made to describe what ``other`` does too; of the same page, when repeats are aligned."""
+    join = max if same_page else int.__add__
+    known["pages"] = join(known["pages"], other["pages"])
+    known["chars"] += other["chars"]
+    texts = known["texts"]
+    for key, (pages, chars) in other["texts"].items():
+        texts[key] = [join(texts[key][0], pages) if key in texts else pages, chars]
+    if len(texts) > 4 * FREQUENT:
+        # every text frequent enough stays; all counts fall by that of the first to go
+        first = nlargest(FREQUENT + 1, (pages for pages, _ in texts.values()))[-1]
+        known["texts"] = {key: [pages - first, chars] for key, (pages, chars) in texts.items() if pages > first}
+    for name, (repeated, children) in other["below"].items():
+        mine = known["below"].setdefault(name, [repeated, []])
+        if not mine[1]:
+            mine[1] = children
+        elif not mine[0] and not repeated and len(mine[1]) == len(children):
+            for a, b in zip(mine[1], children, strict=True):
+                align(a, b, same_page)
+        else:
+            known["below"][name] = [True, [align(one(mine[1]), one(children), same_page)]]
+    return known
+
+
+def one(repeats: list[dict]) -> dict:
+    """Siblings as one repeated element."""
+    for other in repeats[1:]:
+        align(repeats[0], other, same_page=True)
+    return repeats[0]
+
+
+def page_wrapper(blocks: Iterable[tuple[Parts, str]]) -> dict:
+    """The wrapper of a single page."""
+    at = top = element()
+    last: Parts = ()
+    for parts, text in blocks:
+        top["pages"] = 1
+        same = parts is last
+        at, last = at if same else top, parts
+        for name, place in () if same else parts:
+            entry = at["below"].setdefault(name, [name[:1] == "-", []])
+            if not entry[0] and place >= REPEATS:
+                entry[:] = [True, [one(entry[1])] if entry[1] else []]
+            place = 0 if entry[0] else place
+            while len(entry[1]) <= place:
+                entry[1].append(element())
+            at = entry[1][place]
+            at["pages"] = 1
+        at["chars"] += len(text)
+        at["texts"][text_key(text)] = [1, len(text)]
+    return top
+
+
+def size(wrapper: dict) -> int:
+    return 1 + sum(size(child) for _, children in wrapper["below"].values() for child in children)
+
+
+def without_rare(wrapper: dict) -> dict:
+    """``wrapper`` without elements that few pages have, if it is very large."""
+
+    def drop(at: dict, least: float) -> None:
+        at["below"] = {name: entry for name, entry in at["below"].items() if max(c["pages"] for c in entry[1]) >= least}
+        for _, children in at["below"].values():
+            for child in children:
+                drop(child, least)
+
+    for share in (0.001, 0.01, 0.1):
+        if size(wrapper) > LARGEST:
+            drop(wrapper, share * wrapper["pages"])
     return wrapper
 
 
-def weight(field: list) -> float:
-    """The characters of a field; a text that several pages repeat counts once."""
-    return field[1] if field[2] is None else field[1] / field[0]
+#: By path: an element's characters and its texts.
+Wrapper = dict[str, tuple[float, dict[str, list[int]]]]
+
+
+def flat(wrapper: dict) -> tuple[Wrapper, list[str]]:
+    """The elements with text of their own by path, and the paths whose siblings are told apart by number."""
+    found: Wrapper = {}
+    numbered: list[str] = []
+
+    def visit(at: dict, path: str) -> None:
+        if at["chars"]:
+            found[path] = (at["chars"], at["texts"])
+        for name, (_, children) in at["below"].items():
+            below = f"{path}/{name}" if path else name
+            if len(children) > 1:
+                numbered.append(below)
+            for place, child in enumerate(children):
+                visit(child, f"{below}.{place}" if place else below)
+
+    visit(wrapper, "")
+    return found, sorted(numbered)
+
+
+def with_paths(blocks: Iterable[tuple[Parts, str]], numbered: Collection[str]) -> list[tuple[str, str]]:
+    """``blocks`` with the paths that :func:`flat` gives their elements."""
+    path, last, found = "", (), []
+    for parts, text in blocks:
+        if parts is not last:
+            path, last = "", parts
+            for name, place in parts:
+                path = f"{path}/{name}" if path else name
+                if place and path in numbered:
+                    path = f"{path}.{place}"
+        found.append((path, text))
+    return found
 
 
 def around_articles(wrapper: Wrapper) -> list[str]:
@@ -139,7 +348,7 @@ def around_articles(wrapper: Wrapper) -> list[str]:
     Menus and footers don't count as text here, and readers' comments, which may
     outweigh an article, only where there is nothing else.
     """
-    texts = [(path.split("/"), weight(field)) for path, field in wrapper.items() if path != PAGES]
+    texts = [(path.split("/"), chars) for path, (chars, _) in wrapper.items()]
     texts = [(parts, chars) for parts, chars in texts if NEVER.isdisjoint(parts)]
     texts = [(parts, chars) for parts, chars in texts if "-comments" not in parts] or texts
     held: dict[str, float] = {}
@@ -159,22 +368,25 @@ def asides(path: str, around: Collection[str]) -> list[str]:
 
 def open_fields(wrapper: Wrapper, around: Collection[str]) -> Wrapper:
     """The fields that no element without article text holds."""
-    return {path: field for path, field in wrapper.items() if path != PAGES and not asides(path, around)}
+    return {path: field for path, field in wrapper.items() if not asides(path, around)}
+
 
+def host_texts(wrapper: Wrapper, pages: int) -> dict[str, int]:
+    """Texts that nearly all of a host's pages repeat, with their characters on all pages."""
+    least = max(3, EVERYWHERE * pages)
+    found = {key: n * chars for _, texts in wrapper.values() for key, (n, chars) in texts.items() if n >= least}
+    return found if sum(chars for chars, _ in wrapper.values()) * (1 - COPIES) > sum(found.values()) else {}
 
-def constant_fields(wrapper: Wrapper, around: Collection[str]) -> list[str]:
-    """Paths of the open fields that say the same on nearly all pages."""
-    found = open_fields(wrapper, around)
-    slots = sum(chars for pages, chars, constant in found.values() if constant is None or pages == 1)
-    if slots < COPIES * sum(chars for _, chars, _ in found.values()):
-        return []
-    least = max(2, EVERYWHERE * wrapper.get(PAGES, [0])[0])
-    return sorted(path for path, (pages, _, constant) in found.items() if constant is not None and pages >= least)
 
+def slots(wrapper: Wrapper, constant: dict[str, int]) -> Wrapper:
+    """``wrapper`` without the ``constant`` texts."""
+    left = {path: (chars - sum(constant.get(key, 0) for key in texts), texts) for path, (chars, texts) in wrapper.items()}
+    return {path: field for path, field in left.items() if field[0] > 0}
 
-def article_root(wrapper: Wrapper, around: Collection[str], constant: Collection[str] = ()) -> str:
+
+def article_root(wrapper: Wrapper, around: Collection[str]) -> str:
     """The path below which the articles lie; empty if no field qualifies."""
-    texts = [(p.split("/"), weight(f)) for p, f in open_fields(wrapper, around).items() if p not in constant]
+    texts = [(path.split("/"), chars) for path, (chars, _) in open_fields(wrapper, around).items()]
     for name in ARTICLE:
         rooted = [p[: [x.split(".")[0] for x in p].index(name) + 1] for p, _ in texts if name in (x.split(".")[0] for x in p)]
         if rooted:
@@ -192,9 +404,12 @@ def article_root(wrapper: Wrapper, around: Collection[str], constant: Collection
         root.append(best)
 
 
-def main_text(page: str | None, root: str | None, around: Collection[str] = (), constant: Collection[str] = ()) -> str:
-    """The blocks below ``root`` but for asides and the ``constant`` fields, joined by spaces."""
-    blocks = [(path, text) for path, text in fields(page or "") if path not in constant]
+def main_text(
+    page: str | None, root: str | None, around: Collection[str] = (), constant: Collection[str] = (), numbered: Collection[str] = ()
+) -> str:
+    """The blocks below ``root`` but for asides and the ``constant`` texts, joined by spaces."""
+    placed = [(parts, text) for parts, text in fields(page or "") if not constant or text_key(text) not in constant]
+    blocks = with_paths(placed, numbered)
 
     def below(root: str, around: Collection[str]) -> list[str]:
         kept = []
@@ -210,42 +425,46 @@ def main_text(page: str | None, root: str | None, around: Collection[str] = (),
 
     kept = below(root, around) if root else []
     if not kept:
-        wrapper = page_wrapper(blocks)
+        wrapper, numbered = flat(page_wrapper(placed))
+        blocks = with_paths(placed, numbered)
         around = around_articles(wrapper)
         kept = below(article_root(wrapper, around), around)
     return " ".join(kept)
 
 
 def host_roots(pages: DataFrame) -> DataFrame:
-    """``host, root, around, constant`` for ``host, html``."""
+    """``host, root, around, constant, numbered`` for ``host, html``."""
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wrappers: dict[str, Wrapper] = {}
+            wrappers: dict[str, dict] = {}
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                align(wrappers.setdefault(host, {}), page_wrapper(fields(page or "")))
-            yield pd.DataFrame({"host": wrappers.keys(), "wrapper": map(json.dumps, wrappers.values())})
+                align(wrappers.setdefault(host, element()), page_wrapper(fields(page or "")))
+            yield pd.DataFrame({"host": wrappers.keys(), "wrapper": [json.dumps(without_rare(w)) for w in wrappers.values()]})
 
-    def merged(group: pd.DataFrame) -> Wrapper:
-        wrapper: Wrapper = {}
-        for other in map(json.loads, group["wrapper"]):
-            align(wrapper, other)
+    def merged(group: pd.DataFrame) -> dict:
+        wrapper = element()
+        for other in map(json.loads, group["wrapper"].sort_values()):
+            wrapper = without_rare(align(wrapper, other))
         return wrapper
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": group["host"][:1], "wrapper": [json.dumps(merged(group))]})
 
     def root(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = merged(group)
+        host = merged(group)
+        wrapper, numbered = flat(host)
+        constant = host_texts(open_fields(wrapper, around_articles(wrapper)), host["pages"])
+        wrapper = slots(wrapper, constant)
         around = around_articles(wrapper)
-        constant = constant_fields(wrapper, around)
-        found = {"root": [article_root(wrapper, around, constant)], "around": [around], "constant": [constant]}
+        found = {"root": [article_root(wrapper, around)], "around": [around], "constant": [sorted(constant)], "numbered": [numbered]}
         return pd.DataFrame({"host": group["host"][:1], **found})
 
     partial = pages.mapInPandas(infer, "host string, wrapper string")
     salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64))).groupBy("host", "salt")
     merged_once = salted.applyInPandas(merge, "host string, wrapper string")
-    return merged_once.groupBy("host").applyInPandas(root, "host string, root string, around array<string>, constant array<string>")
+    schema = "host string, root string, around array<string>, constant array<string>, numbered array<string>"
+    return merged_once.groupBy("host").applyInPandas(root, schema)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -256,12 +475,14 @@ def page_texts(pages: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "article-roots")
     host_roots(pages.select("host", "html")).write.parquet(path)
 
+    sets = ("around", "constant", "numbered")
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(batch["html"], batch["root"], batch["around"], batch["constant"], strict=True)
-            texts = [main_text(page, root, set(around), set(constant)) for page, root, around, constant in rows]
+            rows = zip(*(batch[c] for c in ("html", "root", *sets)), strict=True)
+            texts = [main_text(page, root, *map(set, found)) for page, root, *found in rows]
             yield batch[["page_id", "url"]].astype({"page_id": "Int64"}).assign(text=texts)
 
     # Spark knows the size of the written roots, and sends them to the pages while they are small
     rooted = pages.join(spark.read.parquet(path), "host", "left")
-    return rooted.select("page_id", "url", "html", "root", "around", "constant").mapInPandas(extract, "page_id long, url string, text string")
+    return rooted.select("page_id", "url", "html", "root", *sets).mapInPandas(extract, "page_id long, url string, text string")
