@@ -5,7 +5,7 @@
     python -m clickflow.jobs export   --input PATH --output OUT [--label Rec]
 
 ``load`` reloads the day directories from ``as_of + diff_day`` through the
-day before ``as_of``; ``logins`` posts one day's login feed and appends the
+day before ``as_of``, and with ``--on-error fail`` stops at a bad line; ``logins`` posts one day's login feed and appends the
 receipts; ``export`` writes every cleaned record as labelled text.
 """
 
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--root", required=True)
     load.add_argument("--warehouse", required=True)
     load.add_argument("--quarantine")
+    load.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     load.add_argument("--as-of", type=_date, default=dt.date.today())
     load.add_argument("--diff-day", type=int, required=True)
     lg = sub.add_parser("logins")
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         days = [args.as_of + dt.timedelta(days=k) for k in range(args.diff_day, 0)]
         raw = scan_daily_logs(spark, args.root, days=days) if days else None
         if raw is not None:
-            backfill_days(raw, args.as_of, args.diff_day, args.warehouse, args.quarantine, days_exist=True)
+            backfill_days(raw, args.as_of, args.diff_day, args.warehouse, args.quarantine, days_exist=True, on_error=args.on_error)
     elif args.job == "logins":
         raw = scan_daily_logs(spark, args.root, days=[args.day])
         send_login_feed(raw, args.url, args.receipts, partitions=args.connections)

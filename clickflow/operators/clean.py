@@ -175,12 +175,23 @@ def good_records(raw: DataFrame) -> DataFrame:
     return decode_records(raw).where(F.col("reason").isNull())
 
 
-def quarantine_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stop_at_rejects(decoded: DataFrame) -> DataFrame:
+    """``decoded``, which fails with the reason and file of a reject as soon as a job meets one."""
+    said = F.concat_ws(" ", "reason", F.lit("in"), "day_dir", "file_name")
+    return decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(said).cast("string")))
+
+
+def quarantine_malformed(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Split decoded records into ``(good, rejects)``.
 
     Rejects keep their directory day, file and the raw text unchanged, with
-    the reason; a bad line never stops the load.
+    the reason.  A bad line does not stop the load, unless ``on_error`` is
+    ``fail``.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error is quarantine or fail, not {on_error}")
+    if on_error == "fail":
+        decoded = stop_at_rejects(decoded)
     good = decoded.where(F.col("reason").isNull())
     rejects = decoded.where(F.col("reason").isNotNull()).select("hp_stat_date", "file_name", "raw", "reason")
     return good, rejects

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.projections import payload_map_ip
-from clickflow.operators.clean import decode_records, directory_day
+from clickflow.operators.clean import decode_records, directory_day, quarantine_malformed
 from clickflow.operators.records import non_empty, user_of
 from clickflow.operators.routes import ROUTES, matched_routes
 from clickflow.session import ensure_checkpoint_dir, scratch_dir
@@ -115,6 +115,7 @@ def load_days(
     warehouse_root: str,
     quarantine_root: str | None = None,
     days_exist: bool = False,
+    on_error: str = "quarantine",
 ) -> dict:
     """Load day directories into the warehouse, replacing those days' partitions.
 
@@ -122,6 +123,7 @@ def load_days(
     that its directory was found; a day without lines is then emptied.  Decoding runs once per
     day range: the decoded records are persisted (memory, spilling to disk)
     for the warehouse write and the quarantine write, then released.
+    With ``on_error='fail'`` an undecodable line stops the load before it replaces anything.
     Returns the emptied partitions of both outputs.
     """
     dirs = [day_dir_name(d) for d in days] if days_exist else require_day_dirs(raw, days)
@@ -130,11 +132,11 @@ def load_days(
     iso_days = [d.isoformat() for d in days]
     decoded = decode_records(raw.where(F.col("day_dir").isin(dirs))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = warehouse_rows_from_records(decoded.where(F.col("reason").isNull()))
+        good, rejects = quarantine_malformed(decoded, on_error)
+        rows = warehouse_rows_from_records(good)
         emptied = overwrite_days(rows, warehouse_root, iso_days, ROUTES)
         q_emptied = []
         if quarantine_root is not None:
-            rejects = decoded.where(F.col("reason").isNotNull()).select("file_name", "raw", "reason", "hp_stat_date")
             q_emptied = overwrite_days(rejects, quarantine_root, iso_days)
     finally:
         decoded.unpersist()
@@ -148,13 +150,14 @@ def backfill_days(
     warehouse_root: str,
     quarantine_root: str | None = None,
     days_exist: bool = False,
+    on_error: str = "quarantine",
 ) -> list[dt.date]:
     """Reload ``as_of + diff_day`` through yesterday, day by day, with one ``as_of`` for the run."""
     days = backfill_day_list(as_of, diff_day)
     if not days_exist:
         require_day_dirs(raw, days)
     for day in days:
-        load_days(raw, [day], warehouse_root, quarantine_root, days_exist=True)
+        load_days(raw, [day], warehouse_root, quarantine_root, days_exist=True, on_error=on_error)
     return days
 
 
