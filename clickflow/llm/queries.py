@@ -57,7 +57,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.array_join(
         F.transform("spans", lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start.cast("string"), s.end.cast("string"))), ","
     )
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{r.kind}") for k, r in enumerate(RULES)]
+    counts = [F.size(F.filter("spans", lambda s: s.kind == k)).cast("long").alias(f"n_{r.kind}") for k, r in enumerate(RULES)]
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", *counts, F.sha2(named, 256).alias("base_sha256"), named.alias("spans"))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickflow.llm import html_text, line_dedup, mixing, ngram_join, packing, quality, secrets, sharding, span_dedup, vector_search
+from clickflow.llm import html_text, line_dedup, mixing, ngram_join, packing, quality, queries, secrets, sharding, span_dedup, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -188,6 +188,15 @@ def test_secrets_are_scanned_once_per_content(spark, docs, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_secrets_are_counted_by_their_kind(spark, tmp_path):
+    # credentials made up for this test
+    key, digits = "AKIA" + "B7" * 9, "0123456789abcdef" * 2
+    texts = [f"token = {digits}", f"{key} {key}", f"{digits} {digits} Password: 'abc.def' {key}", "secret=short", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert got == {0: (1, 0, 1), 1: (0, 2, 0), 2: (1, 1, 2), 3: (0, 0, 0), 4: (0, 0, 0)}
+
+
 def test_article_text(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='{0}'><h1>A &amp; B</h1><p>one <b>two</b>\n"
