@@ -29,6 +29,8 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -52,26 +54,60 @@ WORDS = 1_500_000
 MANIFEST = "file string, first_id long, first_draw long, n_docs long, n_ids long"
 
 
+class Spelling(dict):
+    """How the tokenizer's model spells a letter within a word, by code point, for ``str.translate``.
+
+    A space stands for what the tokenizer does not take for a letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter = self.tokenizer.normalizer.normalize_str(chr(code)) if self.tokenizer.normalizer else chr(code)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{letter}a") if self.tokenizer.pre_tokenizer else []
+        self[code] = pieces[0][0][1:-1] if len(pieces) == 1 else " "
+        return self[code]
+
+
 class KnownWords(dict):
-    """Serialized ids by word, found as the words are asked for."""
+    """Serialized ids by word, found as the words are asked for.
+
+    Most words are letters with at most some marks behind them.  Their letters go
+    straight to the tokenizer's model, as its general way through normalizing
+    and splitting takes several times as long.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.spelling = Spelling(self.tokenizer)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        letters = word.rstrip(punctuation)
+        spelled = letters.translate(self.spelling) if letters.isalpha() and is_normalized("NFC", letters) else " "
+        if " " in spelled:
+            ids = self.serialized(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif letters == word:
+            ids = self.serialized([token.id for token in self.model.tokenize(spelled)])
+        else:
+            ids = self[letters] + self[word[len(letters) :]]
         self[word] = ids
         return ids
 
+    def serialized(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
 
 class WordEncoder:
     """Serialized ids of texts, remembering those of each word.
 
-    Holds for tokenizers that never join what a space separates.
+    Holds for tokenizers that never join what a space separates, nor letters
+    and the marks behind them, and that change letters one by one.
     """
 
     def __init__(self, tokenizer: str):

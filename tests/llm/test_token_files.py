@@ -1,5 +1,6 @@
 """Files of token ids against the tokenizer itself, on small made-up texts with odd ones among them."""
 
+import random
 import zlib
 
 import numpy as np
@@ -74,3 +75,20 @@ def test_query_states_place_length_and_checksum(spark, tokenizer, tmp_path):
     spark.createDataFrame([(i, t, "") for i, t in rows], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     found = sorted(tuple(r) for r in queries.token_id_files(spark, str(tmp_path)).collect())
     assert found == [(i, start, len(ids) // 4, zlib.crc32(ids)) for i, start, ids in expected(tokenizer, rows)]
+
+
+def test_words_of_letters_need_the_model_only(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer)
+    encoder("Aé , ...")
+    encoder.known.tokenizer = None  # from here on, its general way is closed
+    text = "Plain words, naïve ÉTÉS... Straße"
+    assert encoder(text) + b"\2\0" == np.frombuffer(expected(tokenizer, [(0, text)])[0][2], "<u4").astype("<u2").tobytes()
+
+
+def test_odd_characters_within_words(tokenizer):
+    encoder, draw = token_files.WordEncoder(tokenizer), random.Random(5)
+    signs = "abstmdXYZéÉßİıΣςſÅ\u212b\u1100\u1161가中дй'’.,;:!?\"()-_#12²½ª \n\t\x1c\x85\xa0\u0301\u0323\u0338\u200dअि◌<|>"
+    texts = ["".join(draw.choices(signs, k=draw.randint(1, 9))) for _ in range(20_000)]
+    whole = expected(tokenizer, enumerate(texts))
+    differing = [t for t, (_, _, ids) in zip(texts, whole, strict=True) if np.frombuffer(encoder(t) + b"\2\0", "<u2").astype("<u4").tobytes() != ids]
+    assert differing == []
